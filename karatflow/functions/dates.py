@@ -41,7 +41,7 @@ def parse_delivery_date(text: Column) -> Column:
     named = _iso(F.regexp_extract(s, _NAMED_MONTH, 3), month_no.cast("string"),
                  F.regexp_extract(s, _NAMED_MONTH, 1))
     iso = F.when(s.rlike(_NAMED_MONTH) & (month_no > 0), named).otherwise(iso)
-    return F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    return F.try_to_date(iso, "yyyy-MM-dd")
 
 
 def day_first(d: Column) -> Column:
