@@ -90,7 +90,7 @@ def mark_unknown(labelled: DataFrame) -> DataFrame:
 
 def sheet_names(kept: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     """Number a book's sheets 1.. in group order and make repeated labels unique with ~2, ~3."""
-    w = Window.partitionBy("batch_id").orderBy("merged", "metal_order_key", "grade_code")
+    w = Window.partitionBy("batch_id").orderBy("group_order")
     numbered = kept.withColumn("sheet_no", F.row_number().over(w).cast("int"))
     rep = Window.partitionBy("batch_id", "label").orderBy("sheet_no")
     k = F.row_number().over(rep)
