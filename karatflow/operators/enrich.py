@@ -150,7 +150,7 @@ def add_remarks(orders: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
 
     Needs dia_wt, item_id, article_code, sub_product_code, merged_set, withchain
     and checking_set.  Adds weight_remark, chain_remark, bangle_remark,
-    special_remarks (the final computed remark) and instruction.
+    computed_remark (the final computed remark) and instruction.
     """
     item, art, sub = F.col("item_id"), F.col("article_code"), F.col("sub_product_code")
     weight = rm.weight_remark(F.col("dia_wt"), item, art, sub, F.col("merged_set"), profile)
@@ -159,5 +159,5 @@ def add_remarks(orders: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     df = df.withColumn("bangle_remark", rm.bangle_remark(F.col("chain_remark"), item, F.col("withchain"), profile))
     df = df.withColumn("instruction", rm.bangle_instruction(codes.certificate_instruction(item, profile), item,
                                                             F.col("withchain")))
-    return df.withColumn("special_remarks", rm.make_only_suffix(F.col("bangle_remark"), art, F.col("checking_set"),
+    return df.withColumn("computed_remark", rm.make_only_suffix(F.col("bangle_remark"), art, F.col("checking_set"),
                                                                 F.col("merged_set"), profile))

@@ -133,9 +133,16 @@ def rejected_export_rows(spark: SparkSession, folder: str, profile: Profile = DE
         "batch_id", "wo_srl", "merged_set", "metal", "reason")
 
 
-def kept_sheets(rows: DataFrame, run_date: str = RUN_DATE, profile: Profile = DEFAULT) -> DataFrame:
-    """Sheets of each book: known groups (or all when none is known), numbered, uniquely named."""
-    m = manifest_of(rows, run_date, profile).filter(~F.col("dropped") & F.col("group_order").isNotNull())
+def kept_sheets(rows: DataFrame, run_date: str = RUN_DATE, profile: Profile = DEFAULT,
+                drop_unknown: bool = True) -> DataFrame:
+    """Sheets of each book, numbered and uniquely named.
+
+    With ``drop_unknown`` (the web-upload route) groups whose label says unknown
+    are left out unless the book has no other group.
+    """
+    m = manifest_of(rows, run_date, profile).filter(F.col("group_order").isNotNull())
+    if drop_unknown:
+        m = m.filter(~F.col("dropped"))
     big = m.filter(F.col("row_count") >= profile.max_sheet_rows)
     kept = m.join(big.select(*export.GROUP), export.GROUP, "left_anti")
     return export.sheet_names(kept, profile)

@@ -294,7 +294,7 @@ def bangle_instruction(spark: SparkSession, folder: str, profile: Profile = DEFA
 
 def make_only_suffix(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """The final computed special remark, with the make-only note for single set pieces."""
-    return remarks(spark, folder, profile).select(*KEY, F.col("special_remarks").alias("remark"))
+    return remarks(spark, folder, profile).select(*KEY, F.col("computed_remark").alias("remark"))
 
 
 def force_standard_note(spark: SparkSession, folder: str, remarks_mode: str = "fixed",
