@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import os
 from decimal import Decimal
 
@@ -65,7 +66,11 @@ def _norm(v):
     if isinstance(v, float):
         return Decimal(repr(v)).normalize() if v == v else None
     if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None) if v.tzinfo else v
+        return v.date() if v.time() == datetime.time(0) else v
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
