@@ -122,6 +122,9 @@ def _validated_sql(source: str) -> str:
 VALIDATED_SQL = WORK_ORDERS_SQL + REFERENCE_SQL + ",\nvalidated AS (" + _validated_sql("work_orders") + ")"
 VALIDATE_ORDERS_SQL = "WITH " + VALIDATED_SQL + "\nSELECT batch_id, wo_srl, wrong_style_code, error FROM validated"
 
+VALIDATION_ERRORS_SQL = "WITH " + VALIDATED_SQL + """
+SELECT batch_id, wo_srl, wrong_style_code, error FROM validated WHERE error IS NOT NULL"""
+
 UNMATCHED_STYLES_SQL = "WITH " + VALIDATED_SQL + """
 SELECT batch_id, ext_item_id, count(*) AS work_orders FROM validated WHERE wrong_style_code = 1
 GROUP BY batch_id, ext_item_id"""

@@ -22,6 +22,12 @@ WORK_ORDER_SCHEMA = ("batch_id bigint, wo_srl string, file_no int, row_no bigint
 ERROR_SCHEMA = "batch_id bigint, wo_srl string, wrong_style_code int, error string"
 INTAKE_SCHEMA = "hour timestamp, lines bigint, files bigint, books bigint"
 
+# What the continuous jobs equal once every file has arrived.
+STREAM_INTAKE_BY_HOUR_SQL = """
+WITH f AS (SELECT batch_id, file_no, row_no, min(received_at) AS t FROM order_lines GROUP BY ALL)
+SELECT date_trunc('hour', t AT TIME ZONE 'UTC') AS hour, count(*) AS lines,
+  count(DISTINCT (batch_id, file_no)) AS files, count(DISTINCT batch_id) AS books FROM f GROUP BY 1"""
+
 
 def work_order_rows(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     return rollup.roll_up_work_orders(lines, profile=profile).select(*[c.split()[0] for c in WORK_ORDER_SCHEMA.split(", ")])

@@ -70,3 +70,22 @@ def test_hand_built_rollup(spark):
     assert out[None]["dia_wt"] == Decimal("0.0000")
     missing = ops.drop_missing_items(ops.trim_footer(df)).collect()
     assert [(r["wo_srl"], r["later_code"]) for r in missing] == [("2", True)]
+
+
+def test_upsert_replaces_only_touched_books(spark, folder):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    path = os.path.join(tempfile.mkdtemp(prefix="kf-upsert-"), "work_orders")
+    everything = rollup.upsert_work_orders(spark, folder, since="1970-01-01 00:00:00", store=path)
+    total = everything.count()
+    rows = rollup.upsert_work_orders(spark, folder, store=path)
+    touched = rows.select("batch_id").distinct().count()
+    stored = spark.read.parquet(path).drop("book_bucket")
+    assert stored.count() == total
+    again = rollup.upsert_work_orders(spark, folder, store=path)
+    assert spark.read.parquet(path).count() == total and again.count() == rows.count()
+    assert touched > 0
+    assert stored.filter(F.col("dia_wt").isNull()).count() == 0
