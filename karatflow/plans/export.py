@@ -94,14 +94,13 @@ def write_order_groups(spark: SparkSession, folder: str, out: str | None = None,
                        profile: Profile = DEFAULT) -> DataFrame:
     """Write the export rows as a dataset partitioned by book, set flag, metal and grade.
 
-    Returns one row per written group, read back from the written dataset.
-    Without ``out`` the dataset goes to a folder under the session's
-    checkpoint folder.
+    Returns one row per written group with its row count.  Without ``out`` the
+    dataset goes to a folder under the session's checkpoint folder.
     """
     path = out or store.scratch_path(spark, "order_groups")
     rows = layout.export_frame(export_lines(spark, folder, profile), profile=profile)
     sinks.write_groups_dataset(rows, path)
-    return sinks.read_groups_manifest(spark, path)
+    return rows.groupBy(*export.GROUP).agg(F.count("*").alias("row_count"))
 
 
 def distinct_metals(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same
 from karatflow.plans import export
-from karatflow.sources import workbooks
+from karatflow.sources import sinks, workbooks
 
 CASES = [
     ("distinct_metals", export.distinct_metals, export.DISTINCT_METALS_SQL),
@@ -28,6 +28,7 @@ def test_write_order_groups_round_trip(spark, folder, duck):
     out = tempfile.mkdtemp(prefix="kf-groups-")
     manifest = export.write_order_groups(spark, folder, os.path.join(out, "groups"))
     assert_same(manifest, duck, export.WRITE_ORDER_GROUPS_SQL)
+    assert_same(sinks.read_groups_manifest(spark, os.path.join(out, "groups")), duck, export.WRITE_ORDER_GROUPS_SQL)
     back = spark.read.parquet(os.path.join(out, "groups"))
     assert back.filter(F.col("metal") == "").count() == back.filter(F.col("metal_dir") == "_none_").count()
 

@@ -88,4 +88,4 @@ def test_upsert_replaces_only_touched_books(spark, folder):
     again = rollup.upsert_work_orders(spark, folder, store=path)
     assert spark.read.parquet(path).count() == total and again.count() == rows.count()
     assert touched > 0
-    assert stored.filter(F.col("dia_wt").isNull()).count() == 0
+    assert spark.read.parquet(path).filter(F.col("dia_wt").isNull()).count() == 0
