@@ -66,8 +66,16 @@ CLIENT_MASTER_COLUMNS = [
 ]
 
 
-def client_style_master(t: dict[str, DataFrame], profile: Profile = DEFAULT) -> DataFrame:
-    """One client's style master in master order, nulls replaced as the order jobs expect."""
+MASTER_ORDER = ["legal_name", "sub_group_prdct_ctg", "sku_no", "style_id"]
+
+
+def client_style_master(t: dict[str, DataFrame], profile: Profile = DEFAULT, numbered: bool = True) -> DataFrame:
+    """One client's style master in master order, nulls replaced as the order jobs expect.
+
+    ``ord`` numbers the rows 1.. in master order.  Lookups only compare
+    ``ord`` values, so with ``numbered=False`` it is the master-order key
+    itself (a struct), which saves the global numbering.
+    """
     core = join_style_master(t).filter(
         F.coalesce(F.lower(F.col("legal_name")).contains(profile.client.lower()), F.lit(False)))
     attrs = lookup_style_attributes(t)
@@ -87,9 +95,15 @@ def client_style_master(t: dict[str, DataFrame], profile: Profile = DEFAULT) ->
         F.coalesce(F.col("_net") + F.col("net_wt_not_base"), F.lit(0)).cast("decimal(18,3)").alias("net_wt"),
         F.coalesce(F.col("gross_wt"), F.lit(0)).cast("decimal(18,3)").alias("gross_wt"),
     )
-    numbered = number_rows(out, [F.col("legal_name"), F.col("sub_group_prdct_ctg"), F.col("sku_no"),
-                                 F.col("style_id")])
-    return numbered.select(*CLIENT_MASTER_COLUMNS)
+    if not numbered:
+        return out.withColumn("ord", F.struct(*MASTER_ORDER)).select(*CLIENT_MASTER_COLUMNS)
+    return number_rows(out, [F.col(c) for c in MASTER_ORDER]).select(*CLIENT_MASTER_COLUMNS)
+
+
+def has_client_party(t: dict[str, DataFrame], profile: Profile = DEFAULT) -> bool:
+    """Whether any party's legal name (or firm name) names the client: a cheap check on a small table."""
+    p = t["parties"]
+    return not p.filter(F.coalesce(F.lower(_legal_name()).contains(profile.client.lower()), F.lit(False))).isEmpty()
 
 
 FILE_MASTER_COLUMNS = ["ord", "style_code", "client_style_no", "party_name", "main_group_prdct_ctg",

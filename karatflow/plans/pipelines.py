@@ -39,12 +39,20 @@ def _maybe_write(rows: DataFrame, out: str | None, profile: Profile) -> None:
 
 
 def database_masters(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Style master assembled from the database tables, and the cross-reference in database read order."""
-    client = masters.client_style_master(tables.master_tables(spark, folder), profile)
+    """Style master assembled from the database tables, and the cross-reference in database read order.
+
+    Both carry ``ord`` as their read-order key (a struct) rather than a row
+    number: the lookups only take the first or last row per key.  The database
+    reads the cross-reference ordered by both codes, so within one design code
+    its first row is the smallest (maker code, file order), nulls first.
+    """
+    t = tables.master_tables(spark, folder)
+    if not masters.has_client_party(t, profile):
+        raise ValueError(f"no party of client {profile.client!r} in the master tables")
+    client = masters.client_style_master(t, profile, numbered=False)
     xref = tables.design_xref(spark, folder)
-    ranked = masters.order_master_rows(xref).select(F.col("ord").alias("_file_ord"), "rank")
-    xref_db = (xref.join(ranked, xref["ord"] == ranked["_file_ord"])
-               .select(F.col("rank").alias("ord"), "retail_design_code", "maker_design_code"))
+    xref_db = xref.select(F.struct("maker_design_code", "ord").alias("ord"), "retail_design_code",
+                          "maker_design_code")
     return orders.master_from_client(client), xref_db
 
 
@@ -59,8 +67,6 @@ def process_orders(spark: SparkSession, folder: str, run_date: str = RUN_DATE, r
                    out: str | None = None, profile: Profile = DEFAULT) -> DataFrame:
     """Flagship job: validated production rows per labelled sheet, masters from the database tables."""
     master, xref = database_masters(spark, folder, profile)
-    if master.isEmpty():
-        raise ValueError("the assembled style master is empty; check the client name and master tables")
     rows = _with_sheets(order_route_rows(spark, folder, master, xref, True, remarks_mode, profile),
                         run_date, profile)
     _maybe_write(rows, out, profile)
