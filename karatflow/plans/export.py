@@ -159,7 +159,8 @@ def export_workbooks(spark: SparkSession, folder: str, out: str | None = None, r
     """Write one workbook per book with a labelled sheet per kept group; return the sheet manifest."""
     path = out or store.scratch_path(spark, "workbooks")
     rows = layout.export_frame(export_lines(spark, folder, profile), profile=profile)
-    sheets = kept_sheets(rows, run_date, profile).checkpoint(eager=True)
+    rows = store.materialize(rows, "export_rows")
+    sheets = store.materialize(kept_sheets(rows, run_date, profile), "sheets")
     header = layout.header_of(rows, profile)
     to_write = rows.join(sheets.select(*export.GROUP, "sheet_no"), export.GROUP)
     sinks.write_workbooks(to_write, sheets, path, header).count()

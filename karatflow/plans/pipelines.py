@@ -22,10 +22,17 @@ from pyspark.sql import functions as F
 from karatflow.operators import enrich, export, ingest, layout, masters, orders
 from karatflow.plans.export import RUN_DATE, kept_sheets
 from karatflow.profile import DEFAULT, Profile
-from karatflow.sources import sinks, tables
+from karatflow.sources import sinks, store, tables
 
 
 def _with_sheets(rows: DataFrame, run_date: str, profile: Profile, drop_unknown: bool = False) -> DataFrame:
+    """Rows of the kept sheets with their sheet number and name.
+
+    The rows are needed twice (for the per-group manifest and for the rows
+    themselves), so they are written once to the shared checkpoint folder
+    instead of running the whole order plan twice; this also cuts the lineage.
+    """
+    rows = store.materialize(rows, "export_rows")
     sheets = kept_sheets(rows, run_date, profile, drop_unknown).select(*export.GROUP, "sheet_no", "sheet_name")
     return rows.join(sheets, export.GROUP).select("sheet_no", "sheet_name", *rows.columns)
 

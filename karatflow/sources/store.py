@@ -68,3 +68,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     from karatflow.session import ensure_checkpoint_dir
 
     return os.path.join(ensure_checkpoint_dir(spark), "tables", name)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but stores columnar, compressed
+    data, which is much cheaper for wide rows.  Each call uses a new folder.
+    """
+    import uuid
+
+    path = scratch_path(df.sparkSession, f"materialized/{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
