@@ -112,3 +112,21 @@ def merge_and_convert(spark: SparkSession, folder: str, run_date: str = RUN_DATE
     result = _with_sheets(rows, run_date, profile, drop_unknown=True)
     _maybe_write(result, out, profile)
     return result
+
+
+def order_export_groups(spark: SparkSession, folder: str, run_date: str = RUN_DATE, explode: bool = True,
+                        profile: Profile = DEFAULT) -> DataFrame:
+    """Sheet order of each book for the order route: ordinary groups before sets, metals by first
+    appearance, grades ascending, with the sheet names and row counts."""
+    master, xref = database_masters(spark, folder, profile)
+    rows = store.materialize(order_route_rows(spark, folder, master, xref, explode, profile=profile), "order_rows")
+    sheets = kept_sheets(rows, run_date, profile, drop_unknown=False)
+    return sheets.select("batch_id", "sheet_no", "sheet_name", "merged", "metal", "grade_code", "row_count")
+
+
+def project_export_layout(spark: SparkSession, folder: str, remarks_mode: str = "fixed",
+                          profile: Profile = DEFAULT) -> DataFrame:
+    """Every web-upload line in the order-import layout, with its group keys and position."""
+    from karatflow.plans.export import export_lines
+
+    return layout.export_frame(export_lines(spark, folder, profile), remarks_mode, profile)

@@ -122,26 +122,30 @@ def _with_file_order(df: DataFrame) -> DataFrame:
             .drop("_path", "_block", "_mid", "_first", "_offset"))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, name: str, options: dict | None = None) -> DataFrame:
     """Read a flat CSV export of a master table with the declared schema.
 
     A file without an ``ord`` column gets one numbered in file order.
+    ``options`` are CSV reader options (for example the file's null marker).
     """
     schema = SCHEMAS[name]
-    header = spark.read.option("header", True).csv(path).columns
+    reader = spark.read.option("header", True).option("multiLine", True)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    header = reader.csv(path).columns
     if "ord" in header:
-        return spark.read.option("header", True).schema(schema).csv(path)
+        return reader.schema(schema).csv(path)
     no_ord = T.StructType([f for f in schema.fields if f.name != "ord"])
-    df = spark.read.option("header", True).schema(no_ord).csv(path)
+    df = reader.schema(no_ord).csv(path)
     return _with_file_order(df).select(*schema.fieldNames())
 
 
-def read_style_master_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_table(spark, path, "style_master")
+def read_style_master_csv(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+    return read_csv_table(spark, path, "style_master", options)
 
 
-def read_design_xref_csv(spark: SparkSession, path: str) -> DataFrame:
-    return read_csv_table(spark, path, "design_xref")
+def read_design_xref_csv(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:
+    return read_csv_table(spark, path, "design_xref", options)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, options: dict | None = None,
