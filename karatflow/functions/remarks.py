@@ -33,15 +33,23 @@ def weight_remark(dia_wt: Column, item_id: Column, article_code: Column, sub_pro
                   F.concat(note, F.lit(" "), base)).otherwise(base)
 
 
+def _suffix(cond: Column, text: str) -> Column:
+    return F.when(F.coalesce(cond, F.lit(False)), F.lit(text)).otherwise(F.lit(""))
+
+
 def chain_suffix(remark: Column, article_code: Column, sub_product_code: Column, withchain: Column) -> Column:
-    """Append WITH CHAIN for chains, pendants with chain and necklace styles."""
-    phrase = F.lit(" WITH CHAIN")
-    r1 = F.when(F.coalesce(article_code == "MSR", F.lit(False)), F.concat(remark, phrase)).otherwise(remark)
-    pendant = F.coalesce(article_code == "PDC", F.lit(False)) | F.coalesce(
-        sub_product_code.isin("PDC", "NECKLACE SET"), F.lit(False))
-    r2 = F.when(pendant, F.concat(r1, phrase)).otherwise(r1)
-    necklace = F.coalesce(F.upper(withchain).contains("NECKLACE"), F.lit(False)) & ~F.upper(r2).contains("WITH CHAIN")
-    return F.when(necklace, F.concat(r2, phrase)).otherwise(r2)
+    """Append WITH CHAIN for chains, pendants with chain and necklace styles.
+
+    Each rule adds a suffix; the remark itself is referenced once, so the
+    expression stays linear however many rules follow.
+    """
+    chain = " WITH CHAIN"
+    msr = F.coalesce(article_code == "MSR", F.lit(False))
+    pendant = (F.coalesce(article_code == "PDC", F.lit(False))
+               | F.coalesce(sub_product_code.isin("PDC", "NECKLACE SET"), F.lit(False)))
+    necklace = (F.coalesce(F.upper(withchain).contains("NECKLACE"), F.lit(False)) & ~msr & ~pendant
+                & ~F.upper(remark).contains("WITH CHAIN"))
+    return F.concat(remark, _suffix(msr, chain), _suffix(pendant, chain), _suffix(necklace, chain))
 
 
 def _bangle_variant(item_id: Column, withchain: Column, code: str) -> Column:
@@ -50,17 +58,13 @@ def _bangle_variant(item_id: Column, withchain: Column, code: str) -> Column:
 
 def bangle_remark(remark: Column, item_id: Column, withchain: Column, profile: Profile = DEFAULT) -> Column:
     """Append the single or pair bangle quantity note for bangle styles."""
-    return (F.when(_bangle_variant(item_id, withchain, "B1"),
-                   F.concat(remark, F.lit(" " + profile.variant_note["B1"])))
-            .when(_bangle_variant(item_id, withchain, "B2"),
-                  F.concat(remark, F.lit(" " + profile.variant_note["B2"])))
-            .otherwise(remark))
+    return F.concat(remark, _suffix(_bangle_variant(item_id, withchain, "B1"), " " + profile.variant_note["B1"]),
+                    _suffix(_bangle_variant(item_id, withchain, "B2"), " " + profile.variant_note["B2"]))
 
 
 def bangle_instruction(instruction: Column, item_id: Column, withchain: Column) -> Column:
     """Ask for a pair certificate on pair bangles."""
-    return F.when(_bangle_variant(item_id, withchain, "B2"),
-                  F.concat(instruction, F.lit(" NEED CERTIFICATE OF PAIR"))).otherwise(instruction)
+    return F.concat(instruction, _suffix(_bangle_variant(item_id, withchain, "B2"), " NEED CERTIFICATE OF PAIR"))
 
 
 def make_only_suffix(remark: Column, article_code: Column, checking_set: Column, merged_set: Column,
@@ -68,7 +72,7 @@ def make_only_suffix(remark: Column, article_code: Column, checking_set: Column,
     """Tell production to make only the ordered piece of a registered set style."""
     name = lookup(profile.article_name, article_code)
     cond = F.coalesce((checking_set == 1) & (merged_set == 0) & name.isNotNull(), F.lit(False))
-    return F.when(cond, F.concat(remark, F.lit(" MAKE ONLY "), name)).otherwise(remark)
+    return F.concat(remark, F.when(cond, F.concat(F.lit(" MAKE ONLY "), name)).otherwise(F.lit("")))
 
 
 def mirror(a: Column, b: Column) -> tuple[Column, Column]:
