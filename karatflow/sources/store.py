@@ -33,7 +33,8 @@ def replace_books(spark: SparkSession, rows: DataFrame, books: DataFrame, path:
 
     Books not named are kept.  Re-running with the same input writes the same
     table.  The merged buckets are checkpointed before the overwrite so that
-    the write never reads the files it replaces.
+    the write never reads the files it replaces.  They are kept as Parquet
+    under the shared checkpoint folder rather than as a serialized RDD checkpoint.
     """
     new = rows.withColumn("book_bucket", book_bucket(F.col("batch_id"), buckets))
     touched = books.select("batch_id").distinct().withColumn("book_bucket", book_bucket(F.col("batch_id"), buckets))
@@ -45,7 +46,7 @@ def replace_books(spark: SparkSession, rows: DataFrame, books: DataFrame, path:
         merged = keep.select(*new.columns).unionByName(new)
     else:
         merged = new
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged, "book_replacement")
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
