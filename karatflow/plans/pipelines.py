@@ -23,6 +23,7 @@ from karatflow.operators import enrich, export, ingest, layout, masters, orders
 from karatflow.plans.export import RUN_DATE, kept_sheets
 from karatflow.profile import DEFAULT, Profile
 from karatflow.sources import sinks, store, tables
+from karatflow.sources.tables import ORDER_TEXT_COLUMNS
 
 
 def _with_sheets(rows: DataFrame, run_date: str, profile: Profile, drop_unknown: bool = False) -> DataFrame:
@@ -101,8 +102,8 @@ def rejected_orders(spark: SparkSession, folder: str, explode: bool = True, prof
 
 def web_rows(cells: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     """Raw workbook rows to web-upload export rows (every ingested line kept)."""
-    ingested = ingest.ingest_order_workbooks(cells, profile)
-    return layout.web_lines(layout.lines_from_ingest(ingested), profile)
+    lines = ingest.headed_lines(cells, profile)
+    return layout.web_lines(lines.select(*layout.POS, "received_at", *ORDER_TEXT_COLUMNS), profile)
 
 
 def merge_and_convert(spark: SparkSession, folder: str, run_date: str = RUN_DATE, out: str | None = None,
