@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from karatflow.plans import columns, decode
 
 CASES = [

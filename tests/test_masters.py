@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from karatflow.operators.ordering import number_rows
 from karatflow.plans import masters
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from karatflow.functions import remarks as rm
 from karatflow.operators import enrich
 from karatflow.plans import orders

@@ -4,7 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import Row
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from karatflow.operators import rollup as ops
 from karatflow.plans import rollup
 from karatflow.sources.tables import SCHEMAS

@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same
+from sqlcheck import assert_same
 from karatflow.plans import orders, rollup, streams
 from karatflow.sources import tables
 from karatflow.streaming import books
@@ -58,7 +58,7 @@ def test_stream_validation_errors(spark):
 
 
 def test_stream_intake_by_hour(spark):
-    from conftest import duck_for
+    from sqlcheck import duck_for
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     got = streams.stream_intake_by_hour(spark, folder)
