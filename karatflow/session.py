@@ -61,3 +61,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (as ``--py-files`` would), once per application.
+
+    The package is zipped into the session's checkpoint folder and added with
+    ``addPyFile``; where it is already installed on the workers this is harmless.
+    """
+    import os
+    import uuid
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = ensure_checkpoint_dir(spark)
+    if "://" in folder and not folder.startswith("file:"):
+        return
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    target = os.path.join(local, f"karatflow-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
