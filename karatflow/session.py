@@ -71,6 +71,8 @@ def ship_package(spark: SparkSession) -> None:
 
     The package is zipped into the session's checkpoint folder and added with
     ``addPyFile``; where it is already installed on the workers this is harmless.
+    A checkpoint folder on a remote store is left alone: there the package is
+    expected to be installed on the workers or passed with ``--py-files``.
     """
     import os
     import uuid
