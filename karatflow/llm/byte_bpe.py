@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -176,7 +177,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, text: str = "text", ids:
     """
     spark = docs.sparkSession
     # A vocabulary has a fixed size (under 1 MB), so sending it to the workers is safe at every input size.
-    lines = spark.sparkContext.broadcast(tuple(r[0] for r in spark.read.text(ranks_path).collect()))
+    lines = spark.sparkContext.broadcast(tuple(Path(ranks_path).read_text().splitlines()))
     docs = docs.drop(ids, decoded)
     schema = T.StructType([*docs.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType())), T.StructField(decoded, T.BinaryType())])
 

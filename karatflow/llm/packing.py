@@ -14,6 +14,7 @@ import heapq
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +102,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", te
     """
     spark = docs.sparkSession
     # A tokenizer definition has a fixed size (under 2 MB), so sending it to the workers is safe at every input size.
-    definition = spark.sparkContext.broadcast("\n".join(r[0] for r in spark.read.text(tokenizer_path).collect()))
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
     docs = docs.select(key, text)
     schema = (f"`{key}` {docs.schema[key].dataType.simpleString()}, start bigint, length bigint, token_ids binary, "
               "doc_tokens bigint, sequence_id bigint, offset bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from karatflow.llm.near_duplicates import whole_groups
-from karatflow.llm.shingles import WordHashes, run_hashes
+from karatflow.llm.shingles import FACTOR, WordHashes, mixed, run_hashes
 from karatflow.sources.store import materialize
 
 RUN = 8
@@ -24,14 +24,22 @@ NO_KEY = (1 << 63) - 1  # stands for a null key, after all others
 
 
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the smallest run in each stretch; texts of fewer words than a run have none."""
+    """Hashes and positions of the smallest run in each stretch; texts of fewer words than a run have none.
+
+    Where text repeats itself at once, equal runs are told apart by their count, so that they match in order.
+    """
     if len(words) < RUN:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     found = run_hashes(words, RUN)
     stretch = min(STRETCH, len(found))
     view = np.lib.stride_tricks.sliding_window_view(found, stretch)
     at = np.unique(view.argmin(axis=1) + np.arange(len(view)))
-    return found[at], at
+    order = np.lexsort((at, found[at]))
+    same = (np.diff(found[at][order]) == 0) & (np.diff(at[order]) <= RUN + STRETCH)
+    place = np.arange(len(at))
+    count = np.empty(len(at), dtype=np.uint64)
+    count[order] = place - np.maximum.accumulate(np.where(np.concatenate([[True], ~same]), place, 0))
+    return mixed(found[at] + count * FACTOR), at
 
 
 class PrefixMaximum:
@@ -177,15 +185,25 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
             for r in batch.to_pylist():
                 left, right = aligned(r["before"], r["r_before"]), aligned(r["after"], r["r_after"])
                 if r["e"] - r["s"] + left + right >= least_words:
-                    out.append((r["k"], r["v"], r["starts"][left], r["ends"][right], r["e"] - r["s"] + left + right, r["rk"]))
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+                    out.append((r["k"], r["v"], r["s"] - left, r["e"] + right, r["starts"][left], r["ends"][right], r["rk"]))
+            types = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["k", "version", "start", "end", "n_words", "rk"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["k", "v", "first_word", "last_word", "start", "end", "rk"])
 
     found = (linked.join(seen, ["k", "v", "s", "e"]).join(other, ["rk", "rv", "rs", "re"])
-             .mapInArrow(align, "k bigint, version int, start bigint, end bigint, n_words bigint, rk bigint"))
+             .mapInArrow(align, "k bigint, v int, first_word bigint, last_word bigint, start bigint, end bigint, rk bigint"))
+    # Passages of one document that overlap, as found with different partners, are one passage.
+    spans = found.groupBy("k", "v").agg(F.array_sort(F.collect_set(F.struct("first_word", "last_word", "start", "end", "rk"))).alias("spans"))
+    united = F.expr("""
+        aggregate(slice(spans, 2, size(spans)), struct(spans[0] as last, slice(spans, 1, 0) as done),
+          (a, x) -> if(x.first_word <= a.last.last_word,
+                       struct(struct(a.last.first_word, greatest(a.last.last_word, x.last_word) as last_word, a.last.start,
+                                     greatest(a.last.end, x.end) as end, least(a.last.rk, x.rk) as rk) as last, a.done as done),
+                       struct(x as last, array_append(a.done, a.last) as done)),
+          a -> array_append(a.done, a.last))""")
+    single = spans.select("k", F.col("v").alias("version"), F.explode(united).alias("s"))
     null = F.lit(NO_KEY)
-    return found.select(F.nullif("k", null).alias(key), "version", "start", "end", "n_words", F.nullif("rk", null).alias("first_key"))
+    return single.select(F.nullif("k", null).alias(key), "version", "s.start", "s.end", (F.col("s.last_word") - F.col("s.first_word")).alias("n_words"), F.nullif("s.rk", null).alias("first_key"))
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50) -> DataFrame:
