@@ -28,6 +28,7 @@ ORDER_KEY = ("batch_id", "wo_srl")
 WEIGHT = "decimal(18,4)"
 # Wide enough to read any typed weight exactly before the sum is rounded.
 READ_WEIGHT = "decimal(30,10)"
+MOST_READ = 10 ** 9
 
 
 def distinct_positions(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -61,14 +62,18 @@ def trim_footer(lines: DataFrame, profile: Profile = DEFAULT, columns: list[str]
 
 
 def read_weight(text: Column) -> Column:
-    """A typed weight or count as a decimal; unreadable text (NA, '-', '0.12.5', '') is null."""
+    """A typed weight or count as a decimal; unreadable text (NA, '-', '0.12.5', '') is null.
+
+    So are numbers that no total can hold, such as a barcode typed as a weight.
+    """
     from karatflow.functions.karat import strip_space
 
-    return strip_space(text).try_cast(READ_WEIGHT)
+    read = strip_space(text).try_cast(READ_WEIGHT)
+    return F.when(F.abs(read) < F.lit(MOST_READ), read)
 
 
 def _round4(total: Column) -> Column:
-    return F.bround(total, 4).cast(WEIGHT)
+    return F.bround(total, 4).try_cast(WEIGHT)
 
 
 def is_stone_line(item_id_stone: Column, profile: Profile = DEFAULT) -> Column:

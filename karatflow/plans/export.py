@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from karatflow.operators import enrich, export, layout, rollup
 from karatflow.plans.decode import KT_FINAL_SQL_EXPR, METAL_SQL_EXPR
@@ -76,6 +77,8 @@ SELECT * FROM (
   FROM m LEFT JOIN ordinary o ON m.batch_id = o.batch_id AND m.metal = o.metal) WHERE reason IS NOT NULL"""
 
 
+JSON_ROWS = 50_000
+
 # ---- jobs -----------------------------------------------------------------------------------
 
 def export_lines(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -99,8 +102,8 @@ def write_order_groups(spark: SparkSession, folder: str, out: str | None = None,
     """
     path = out or store.scratch_path(spark, "order_groups")
     rows = layout.export_frame(export_lines(spark, folder, profile), profile=profile)
-    sinks.write_groups_dataset(rows, path)
-    return rows.groupBy(*export.GROUP).agg(F.count("*").alias("row_count"))
+    sinks.write_groups_dataset(store.materialize(rows, "export_rows"), path)
+    return sinks.read_groups_manifest(spark, path)
 
 
 def distinct_metals(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -142,16 +145,19 @@ def kept_sheets(rows: DataFrame, run_date: str = RUN_DATE, profile: Profile = DE
     m = manifest_of(rows, run_date, profile).filter(F.col("group_order").isNotNull())
     if drop_unknown:
         m = m.filter(~F.col("dropped"))
-    big = m.filter(F.col("row_count") >= profile.max_sheet_rows)
-    kept = m.join(big.select(*export.GROUP), export.GROUP, "left_anti")
-    return export.sheet_names(kept, profile)
+    return export.sheet_names(m, profile)
+
+
+def fits_sheet(profile: Profile = DEFAULT):
+    """Whether a group's rows and a header fit one workbook sheet; only the workbook writer asks."""
+    return F.col("row_count") < profile.max_sheet_rows
 
 
 def refused_groups(spark: SparkSession, folder: str, run_date: str = RUN_DATE,
                    profile: Profile = DEFAULT) -> DataFrame:
     """Export groups too large for one sheet; they are reported and written only to the dataset."""
     m = manifest_of(export_lines(spark, folder, profile), run_date, profile)
-    return m.filter(F.col("row_count") >= profile.max_sheet_rows).select(*export.GROUP, "row_count")
+    return m.filter(~fits_sheet(profile)).select(*export.GROUP, "row_count")
 
 
 def export_workbooks(spark: SparkSession, folder: str, out: str | None = None, run_date: str = RUN_DATE,
@@ -160,7 +166,7 @@ def export_workbooks(spark: SparkSession, folder: str, out: str | None = None, r
     path = out or store.scratch_path(spark, "workbooks")
     rows = layout.export_frame(export_lines(spark, folder, profile), profile=profile)
     rows = store.materialize(rows, "export_rows")
-    sheets = store.materialize(kept_sheets(rows, run_date, profile), "sheets")
+    sheets = store.materialize(kept_sheets(rows, run_date, profile).filter(fits_sheet(profile)), "sheets")
     header = layout.header_of(rows, profile)
     to_write = rows.join(sheets.select(*export.GROUP, "sheet_no"), export.GROUP)
     sinks.write_workbooks(to_write, sheets, path, header).count()
@@ -168,16 +174,18 @@ def export_workbooks(spark: SparkSession, folder: str, out: str | None = None, r
 
 
 def groups_to_json(spark: SparkSession, folder: str, run_date: str = RUN_DATE, profile: Profile = DEFAULT) -> DataFrame:
-    """Each exported sheet as a JSON array of its records (nulls included), keyed by sheet name.
+    """Each exported sheet as JSON arrays of its records (nulls included), keyed by sheet name.
 
-    A sheet holds at most the sheet row limit, which bounds each array.
+    A large sheet is several arrays, told apart by ``part_no`` (from 1); each holds the
+    records of ``JSON_ROWS`` row numbers of one file at most, so no group makes one huge value.
     """
     rows = layout.export_frame(export_lines(spark, folder, profile), profile=profile)
     sheets = kept_sheets(rows, run_date, profile)
     rec = F.struct(*[layout.header_column(c).alias(c) for c in layout.header_of(rows, profile)])
     joined = rows.join(sheets.select(*export.GROUP, "sheet_no", "sheet_name"), export.GROUP)
-    arrays = joined.groupBy("batch_id", "sheet_no", "sheet_name").agg(
+    arrays = joined.groupBy("batch_id", "sheet_no", "sheet_name", "file_no", F.floor(F.col("row_no") / JSON_ROWS).alias("_run")).agg(
         F.sort_array(F.collect_list(F.struct("file_no", "row_no", rec.alias("r")))).alias("_rows"))
-    return arrays.select("batch_id", "sheet_no", "sheet_name",
+    part = F.row_number().over(Window.partitionBy("batch_id", "sheet_no").orderBy("file_no", "_run"))
+    return arrays.select("batch_id", "sheet_no", "sheet_name", part.alias("part_no"),
                          F.to_json(F.transform("_rows", lambda x: x["r"]), {"ignoreNullFields": "false"})
                          .alias("records_json"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from karatflow.operators import masters
 from karatflow.profile import DEFAULT, Profile
-from karatflow.sources import tables
+from karatflow.sources import store, tables
 
 CORE_SQL = """
 core AS (
@@ -88,9 +88,12 @@ FROM (SELECT *, true AS a_in FROM a) a FULL JOIN (SELECT *, true AS b_in FROM b)
 WHERE a_in IS NULL OR b_in IS NULL OR a.wt IS DISTINCT FROM b.wt OR a.pcs IS DISTINCT FROM b.pcs"""
 
 
-def client_style_master(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
-    """One client's style master assembled from the database tables, in master order."""
-    return masters.client_style_master(tables.master_tables(spark, folder), profile)
+def client_style_master(spark: SparkSession, folder: str, profile: Profile = DEFAULT, out: str | None = None) -> DataFrame:
+    """One client's style master assembled from the database tables, in master order.
+
+    It is written for the order jobs, to ``out`` or a new shared folder, and read back.
+    """
+    return store.save_table(masters.client_style_master(tables.master_tables(spark, folder), profile), out, "client_master")
 
 
 def join_style_master(spark: SparkSession, folder: str) -> DataFrame:

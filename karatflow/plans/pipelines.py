@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatflow.operators import enrich, export, ingest, layout, masters, orders
-from karatflow.plans.export import RUN_DATE, kept_sheets
+from karatflow.plans.export import RUN_DATE, fits_sheet, kept_sheets
 from karatflow.profile import DEFAULT, Profile
 from karatflow.sources import sinks, store, tables
 from karatflow.sources.tables import ORDER_TEXT_COLUMNS
@@ -41,9 +41,18 @@ def _with_sheets(rows: DataFrame, run_date: str, profile: Profile, drop_unknown:
 def _maybe_write(rows: DataFrame, out: str | None, profile: Profile) -> None:
     if out is None:
         return
-    sheets = rows.select("batch_id", "sheet_no", "sheet_name").distinct()
+    sheets = sheet_sizes(rows).filter(fits_sheet(profile))
     header = layout.header_of(rows, profile)
-    sinks.write_workbooks(rows, sheets, out, header).count()
+    sinks.write_workbooks(rows.join(sheets, ["batch_id", "sheet_no"], "left_semi"), sheets, out, header).count()
+
+
+def sheet_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("batch_id", "sheet_no", "sheet_name").agg(F.count("*").alias("row_count"))
+
+
+def refused_sheets(rows: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
+    """Sheets of a job's result with more rows than a workbook sheet holds; workbooks leave them out."""
+    return sheet_sizes(rows).filter(~fits_sheet(profile))
 
 
 def database_masters(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> tuple[DataFrame, DataFrame]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from karatflow.operators import rollup
 from karatflow.profile import DEFAULT, Profile
 from karatflow.sources import tables
+from karatflow.sources import store as tables_store
 
 # Shared SQL: distinct positions, and positions without each book's last four.
 POSITIONS_SQL = """
@@ -116,11 +117,15 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.order_lines(spark, folder)
 
 
-def roll_up_work_orders(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
-    """Work orders of every order book: footers trimmed, first lines, certified diamond totals."""
-    return rollup.roll_up_work_orders(_lines(spark, folder), profile=profile).select(
+def roll_up_work_orders(spark: SparkSession, folder: str, profile: Profile = DEFAULT, out: str | None = None) -> DataFrame:
+    """Work orders of every order book: footers trimmed, first lines, certified diamond totals.
+
+    They are written as a table for later jobs, to ``out`` or a new shared folder, and read back.
+    """
+    rows = rollup.roll_up_work_orders(_lines(spark, folder), profile=profile).select(
         "batch_id", "wo_srl", "file_no", "row_no", "item_id", "ext_item_id", "article_code",
         "sub_product_code", "dia_wt", "diamond_pieces")
+    return tables_store.save_table(rows, out, "work_orders")
 
 
 def trim_footer(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -203,16 +208,14 @@ def upsert_work_orders(spark: SparkSession, folder: str, since: str = DEFAULT_SI
                        store: str | None = None, profile: Profile = DEFAULT) -> DataFrame:
     """Work orders of the books touched since ``since``, recomputed over all their lines.
 
-    With ``store`` the rows also replace those books in the stored work-order
-    table (see :func:`karatflow.sources.store.replace_books`).
+    The rows replace those books in the stored work-order table ``store``, by default a new one
+    (see :func:`karatflow.sources.store.replace_groups`), and are read back from it.
     """
     lines = _lines(spark, folder)
     touched = touched_books(lines, since)
     book_lines = lines.join(touched, "batch_id", "left_semi")
     rows = rollup.roll_up_work_orders(book_lines, profile=profile).select(
         "batch_id", "wo_srl", "file_no", "row_no", "item_id", "ext_item_id", "dia_wt", "diamond_pieces")
-    if store is not None:
-        from karatflow.sources.store import replace_books
-
-        replace_books(spark, rows, touched, store)
-    return rows
+    store = store or tables_store.scratch_path(spark, "work_order_books")
+    tables_store.replace_groups(spark, rows, touched, store)
+    return tables_store.read_groups(spark, store).join(touched, "batch_id", "left_semi").select(*rows.columns)

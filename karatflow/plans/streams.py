@@ -65,4 +65,4 @@ def stream_intake_by_hour(spark: SparkSession, folder: str, work_dir: str | None
     wd = work_dir or books.fresh_work_dir(spark, "intake")
     source = books.order_line_stream(spark, tables.table_path(folder, "order_lines"), max_files_per_trigger)
     books.run_intake_stream(spark, source, wd)
-    return books.read_result(spark, wd, INTAKE_SCHEMA).select("hour", "lines", "files", "books")
+    return books.read_result(spark, wd, INTAKE_SCHEMA, "day").select("hour", "lines", "files", "books")

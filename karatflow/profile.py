@@ -184,9 +184,6 @@ STANDARD_NOTE = "MAINTAIN DIA.WT- 0.03 CTS,DIA TOL (+ - 3%),"
 CERTIFIED_STONE = "DRD-IGI"
 
 # Day-first date formats accepted for delivery dates (Spark datetime patterns).
-DATE_FORMATS = (
-    "dd-MM-yyyy", "d-M-yyyy", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "dd-MMM-yyyy", "yyyy-MM-dd",
-)
 
 
 @dataclass(frozen=True)

@@ -1,84 +1,83 @@
-"""Stored work-order tables: replace whole order books, keep the rest.
+"""Stored tables: versions of whole order books, tables for later jobs, and intermediate results.
 
-The table is Parquet partitioned by ``book_bucket`` (a hash of ``batch_id``
-into a fixed number of buckets), so replacing a set of books rewrites only
-the buckets that hold them, never the whole table, and the number of folders
-stays fixed however many books arrive.
+Nothing is ever overwritten.  Replacing books appends their new rows as a version and then appends the version's
+number for each of those books to a log.  Readers take the rows of each book's latest logged version, so a job
+that stops half-way leaves the table as it was, and a book without rows in its latest version is empty.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 64
+_MADE: list[str] = []
 
 
 def book_bucket(batch_id, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(batch_id), F.lit(buckets)).cast("int")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))) or fs.exists(hpath)
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists on the file system that its path names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
-def replace_books(spark: SparkSession, rows: DataFrame, books: DataFrame, path: str,
-                  buckets: int = BUCKETS) -> None:
-    """Replace every book of ``books`` in the table at ``path`` with ``rows``.
+def replace_groups(spark: SparkSession, rows: DataFrame, groups: DataFrame, path: str, key: str = "batch_id") -> None:
+    """Let ``rows`` be all that the table at ``path`` holds of the ``groups`` (values of ``key``); others are kept.
 
-    Books not named are kept.  Re-running with the same input writes the same
-    table.  The merged buckets are checkpointed before the overwrite so that
-    the write never reads the files it replaces.  They are kept as Parquet
-    under the shared checkpoint folder rather than as a serialized RDD checkpoint.
+    Running again with the same input gives the same table.
     """
-    new = rows.withColumn("book_bucket", book_bucket(F.col("batch_id"), buckets))
-    touched = books.select("batch_id").distinct().withColumn("book_bucket", book_bucket(F.col("batch_id"), buckets))
-    if _exists(spark, path):
-        old = spark.read.parquet(path)
-        hit_buckets = touched.select("book_bucket").distinct()
-        keep = (old.join(hit_buckets, "book_bucket", "left_semi")
-                .join(touched.select("batch_id"), "batch_id", "left_anti"))
-        merged = keep.select(*new.columns).unionByName(new)
-    else:
-        merged = new
-    merged = materialize(merged, "book_replacement")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (merged.repartition("book_bucket").write.mode("overwrite")
-         .partitionBy("book_bucket").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table for later jobs, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    log, version = os.path.join(path, "log"), f"v{uuid.uuid4().hex}"
+    last = spark.read.parquet(log).agg(F.max("number")).first()[0] if exists(spark, log) else 0
+    rows.write.parquet(os.path.join(path, "rows", f"version={version}"))
+    groups.select(key).distinct().select(key, F.lit(last + 1).cast("bigint").alias("number"), F.lit(version).alias("version")).write.mode("append").parquet(log)
+
+
+def read_groups(spark: SparkSession, path: str, key: str = "batch_id") -> DataFrame:
+    """The latest rows of every group in a table that :func:`replace_groups` keeps."""
+    latest = spark.read.parquet(os.path.join(path, "log")).groupBy(key).agg(F.max_by("version", "number").alias("version"))
+    return spark.read.parquet(os.path.join(path, "rows")).join(latest, [key, "version"]).drop("version")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A folder under the session's shared checkpoint folder for tables a job writes."""
+    """A new folder under the session's shared checkpoint folder."""
     from karatflow.session import ensure_checkpoint_dir
 
-    return os.path.join(ensure_checkpoint_dir(spark), "tables", name)
+    return os.path.join(ensure_checkpoint_dir(spark), "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def save_table(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write a table for later jobs to ``path``, which must not exist yet (or a new shared folder); read it back."""
+    path = path or scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage like ``checkpoint()``, but stores columnar, compressed
-    data, which is much cheaper for wide rows.  Each call uses a new folder.
+    data, which is much cheaper for wide rows.  Each call uses a new folder;
+    :func:`remove_intermediates` removes them when their results are no longer read.
     """
-    import uuid
-
-    path = scratch_path(df.sparkSession, f"materialized/{name}-{uuid.uuid4().hex[:12]}")
+    path = scratch_path(df.sparkSession, f"materialized/{name}")
     df.write.parquet(path)
+    _MADE.append(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_intermediates(spark: SparkSession) -> int:
+    """Remove the intermediate results this process has stored so far; returns how many.
+
+    Call it once the jobs' results are written: results that are still to be computed read them.
+    """
+    removed = 0
+    while _MADE:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+        removed += bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True))
+    return removed

@@ -123,21 +123,22 @@ def _with_file_order(df: DataFrame) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, options: dict | None = None) -> DataFrame:
-    """Read a flat CSV export of a master table with the declared schema.
+    """Read a flat CSV export of a master table, its columns by header name in any order.
 
-    A file without an ``ord`` column gets one numbered in file order.
-    ``options`` are CSV reader options (for example the file's null marker).
+    Quotes inside quoted text are doubled.  Columns that the file lacks are null, and a file without an
+    ``ord`` column gets one numbered in file order.  ``options`` are CSV reader options, for example the
+    file's null marker, or ``multiLine`` where text holds line breaks (such a file is read by one task).
     """
     schema = SCHEMAS[name]
-    reader = spark.read.option("header", True).option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"')
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    header = reader.csv(path).columns
+    df = reader.csv(path)
+    header = {c.strip().lower(): c for c in df.columns}
+    typed = {f.name: (F.col(f"`{header[f.name]}`") if f.name in header else F.lit(None)).cast(f.dataType) for f in schema.fields}
     if "ord" in header:
-        return reader.schema(schema).csv(path)
-    no_ord = T.StructType([f for f in schema.fields if f.name != "ord"])
-    df = reader.schema(no_ord).csv(path)
-    return _with_file_order(df).select(*schema.fieldNames())
+        return df.select(*[c.alias(n) for n, c in typed.items()])
+    return _with_file_order(df.select(*[c.alias(n) for n, c in typed.items() if n != "ord"])).select(*schema.fieldNames())
 
 
 def read_style_master_csv(spark: SparkSession, path: str, options: dict | None = None) -> DataFrame:

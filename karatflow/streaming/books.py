@@ -4,7 +4,7 @@ Order files arrive as new Parquet files of order lines.  Each micro-batch
 (``foreachBatch``) appends its lines to a line store partitioned by a hash
 bucket of the book, finds the books it touched, recomputes the result of those
 books from all their stored lines (a late file changes its own book's footer,
-first lines and totals) and replaces exactly those books in the result table.
+first lines and totals) and adds a new version of exactly those books to the result table.
 
 Restart safety: offsets are committed only after a micro-batch's writes finish.
 A micro-batch that is run again after a failure appends lines that are already
@@ -15,7 +15,6 @@ once, and the book replacement is idempotent.  Nothing is lost or counted twice.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +35,15 @@ def order_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _read_books(spark: SparkSession, line_store: str, books: DataFrame) -> DataFrame:
-    buckets = books.select(store.book_bucket(F.col("batch_id")).alias("book_bucket")).distinct()
-    stored = spark.read.parquet(line_store)
-    return (stored.join(buckets, "book_bucket", "left_semi").join(books, "batch_id", "left_semi")
-            .drop("book_bucket"))
+def _buckets(rows: DataFrame) -> list[int]:
+    """The store buckets that hold the rows' books: at most as many numbers as there are buckets."""
+    return [r[0] for r in rows.select(store.book_bucket(F.col("batch_id"))).distinct().collect()]
+
+
+def read_books(spark: SparkSession, line_store: str, books: DataFrame) -> DataFrame:
+    """All stored lines of the given books; only the folders of their buckets are read."""
+    stored = spark.read.parquet(line_store).filter(F.col("book_bucket").isin(_buckets(books)))
+    return stored.join(books, "batch_id", "left_semi").drop("book_bucket")
 
 
 def book_batch_writer(line_store: str, result_table: str, compute: Callable[[DataFrame], DataFrame]):
@@ -51,10 +54,8 @@ def book_batch_writer(line_store: str, result_table: str, compute: Callable[[Dat
         (batch.withColumn("book_bucket", store.book_bucket(F.col("batch_id")))
          .write.mode("append").partitionBy("book_bucket").parquet(line_store))
         books = batch.select("batch_id").distinct().checkpoint(eager=True)
-        if books.isEmpty():
-            return
-        rows = compute(_read_books(spark, line_store, books))
-        store.replace_books(spark, rows, books, result_table)
+        if not books.isEmpty():
+            store.replace_groups(spark, compute(read_books(spark, line_store, books)), books, result_table)
 
     return write
 
@@ -76,51 +77,50 @@ def run_book_stream(spark: SparkSession, source: DataFrame, compute: Callable[[D
     return started
 
 
-def read_result(spark: SparkSession, work_dir: str, schema: str) -> DataFrame:
-    """The result table of a per-book stream (empty with ``schema`` before any data arrived)."""
+def read_result(spark: SparkSession, work_dir: str, schema: str, key: str = "batch_id") -> DataFrame:
+    """The result table of a stream (empty with ``schema`` before any data arrived)."""
     path = os.path.join(work_dir, "result")
-    try:
-        return spark.read.parquet(path).drop("book_bucket")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return store.read_groups(spark, path, key) if store.exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def fresh_work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one stream run under the session's shared checkpoint folder."""
-    return store.scratch_path(spark, f"streams/{name}-{uuid.uuid4().hex[:12]}")
+    return store.scratch_path(spark, f"streams/{name}")
 
 
 # ---- hourly intake ---------------------------------------------------------------------------
 
+POSITION = ["batch_id", "file_no", "row_no"]
+
+
 def intake_batch_writer(position_store: str, result_table: str):
-    """``foreachBatch`` function keeping per-hour intake counts over first arrivals of positions."""
+    """``foreachBatch`` function keeping per-hour intake counts over first arrivals of positions.
+
+    New positions are stored first.  Then all days on which the batch's positions first arrived
+    are counted anew, also where a stopped run had stored the positions but not the counts.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        firsts = (batch.groupBy("batch_id", "file_no", "row_no").agg(F.min("received_at").alias("received_at"))
-                  .withColumn("day", F.to_date("received_at")))
-        try:
-            known = spark.read.parquet(position_store).select("batch_id", "file_no", "row_no")
-            firsts = firsts.join(known, ["batch_id", "file_no", "row_no"], "left_anti")
-        except Exception:
-            pass
-        firsts = firsts.checkpoint(eager=True)
-        if firsts.isEmpty():
+        arrived = (batch.groupBy(*POSITION).agg(F.min("received_at").alias("received_at"))
+                   .withColumns({"day": F.to_date("received_at"), "book_bucket": store.book_bucket(F.col("batch_id"))}))
+        arrived = arrived.checkpoint(eager=True)
+        if arrived.isEmpty():
             return
-        firsts.write.mode("append").partitionBy("day").parquet(position_store)
-        days = firsts.select("day").distinct()
-        stored = spark.read.parquet(position_store).join(days, "day", "left_semi")
-        hourly = (stored.groupBy("day", F.date_trunc("hour", "received_at").alias("hour"))
+        buckets = _buckets(arrived)
+        firsts = arrived
+        if store.exists(spark, position_store):
+            known = spark.read.parquet(position_store).filter(F.col("book_bucket").isin(buckets))
+            firsts = arrived.join(known.select(*POSITION), POSITION, "left_anti")
+        firsts.write.mode("append").partitionBy("book_bucket", "day").parquet(position_store)
+        stored = spark.read.parquet(position_store)
+        own = stored.filter(F.col("book_bucket").isin(buckets)).join(arrived.select(*POSITION), POSITION, "left_semi")
+        days = own.select("day").distinct().checkpoint(eager=True)
+        hourly = (stored.join(days, "day", "left_semi").groupBy("day", F.date_trunc("hour", "received_at").alias("hour"))
                   .agg(F.count("*").alias("lines"),
                        F.count_distinct("batch_id", "file_no").alias("files"),
                        F.count_distinct("batch_id").alias("books")))
-        hourly = hourly.checkpoint(eager=True)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            hourly.write.mode("overwrite").partitionBy("day").parquet(result_table)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        store.replace_groups(spark, hourly, days, result_table, "day")
 
     return write
 

@@ -1,5 +1,6 @@
 """End-to-end jobs: nothing is lost between export and rejection, sheets are consistent."""
 
+import dataclasses
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from karatflow.plans import pipelines
 from karatflow.sources import workbooks
+from karatflow.profile import DEFAULT
 
 
 def test_process_orders_accounts_for_every_component(spark, folder):
@@ -37,3 +39,12 @@ def test_merge_and_convert_writes_books(spark, folder):
     assert len(files) == rows.select("batch_id").distinct().count()
     with open(os.path.join(out, "books", files[0]), "rb") as f:
         assert any(r[2] == 1 and "StyleCode" in r[3] for r in workbooks.read_workbook(f.read()))
+
+
+def test_sheet_limit_refuses_only_in_workbooks(spark):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tiny = dataclasses.replace(DEFAULT, max_sheet_rows=5)
+    whole, limited = pipelines.process_orders(spark, small), pipelines.process_orders(spark, small, profile=tiny)
+    assert limited.exceptAll(whole).count() == 0 and whole.count() == limited.count()
+    refused = pipelines.refused_sheets(limited, tiny)
+    assert refused.count() > 0 and refused.filter("row_count < 5").count() == 0

@@ -78,14 +78,16 @@ def test_upsert_replaces_only_touched_books(spark, folder):
 
     from pyspark.sql import functions as F
 
+    from karatflow.sources import store
+
     path = os.path.join(tempfile.mkdtemp(prefix="kf-upsert-"), "work_orders")
     everything = rollup.upsert_work_orders(spark, folder, since="1970-01-01 00:00:00", store=path)
     total = everything.count()
     rows = rollup.upsert_work_orders(spark, folder, store=path)
     touched = rows.select("batch_id").distinct().count()
-    stored = spark.read.parquet(path).drop("book_bucket")
+    stored = store.read_groups(spark, path)
     assert stored.count() == total
     again = rollup.upsert_work_orders(spark, folder, store=path)
-    assert spark.read.parquet(path).count() == total and again.count() == rows.count()
+    assert store.read_groups(spark, path).count() == total and again.count() == rows.count()
     assert touched > 0
-    assert spark.read.parquet(path).filter(F.col("dia_wt").isNull()).count() == 0
+    assert store.read_groups(spark, path).filter(F.col("dia_wt").isNull()).count() == 0
