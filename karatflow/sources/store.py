@@ -71,13 +71,19 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def remove_intermediates(spark: SparkSession) -> int:
-    """Remove the intermediate results this process has stored so far; returns how many.
+def intermediates() -> list[str]:
+    """Folders of the intermediate results this process has stored and not removed, in order."""
+    return list(_MADE)
+
+
+def remove_intermediates(spark: SparkSession, only: list[str] | None = None) -> int:
+    """Remove the intermediate results this process has stored so far, or ``only`` some of them; returns how many.
 
     Call it once the jobs' results are written: results that are still to be computed read them.
     """
     removed = 0
-    while _MADE:
-        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_MADE.pop())
+    for path in [p for p in intermediates() if only is None or p in only]:
+        _MADE.remove(path)
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         removed += bool(folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True))
     return removed
