@@ -121,10 +121,13 @@ def find_secrets(docs: DataFrame, ratio: list[float], text: str = "text", least_
     return found.withColumn(spans, F.array_sort(F.concat(F.col(spans)["known"], apart)))
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") -> DataFrame:
-    """Replace every secret in the texts with ``mask``; overlapping spans give one mask, other texts stay as they are."""
+def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", ratio: list[float] | None = None) -> DataFrame:
+    """Replace every secret in the texts with ``mask``; overlapping spans give one mask, other texts stay as they are.
+
+    ``ratio`` is a model from :func:`train`, by default one trained on these documents.
+    """
     packed = docs.select(F.col(text).alias("text"), F.struct(*docs.columns).alias("document"))
-    found = find_secrets(packed, train(labelled_samples(docs, text)))
+    found = find_secrets(packed, ratio or train(labelled_samples(docs, text)))
     masked = F.expr(f"""
         if(size(spans) = 0, text,
            aggregate(spans, struct(0 as at, '' as done),
