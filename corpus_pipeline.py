@@ -7,50 +7,52 @@ in the session's shared checkpoint folder, so a lost executor costs at most the
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from karatflow.llm import near_duplicates, packing, passages, quality_rules, secret_scan
 from karatflow.llm.jobs import table, tokenizer_file
 from karatflow.session import ship_package
-from karatflow.sources.store import materialize
-
+from karatflow.sources import store
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    ship_package(spark)
-    return quality_rules.keep_good(docs)
 
+_left: list[str] = []
 
-def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    ship_package(spark)
-    return near_duplicates.keep_one_of_each(docs)
 
+def stage(step: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """A stage that first removes what the stage before it had stored on the way to its result.
 
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    ship_package(spark)
-    return passages.remove_repeated_passages(docs)
+    That result is written by then, as ``docs`` is read from it.
+    """
 
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        ship_package(spark)
+        store.remove_intermediates(spark, _left)
+        before = store.intermediates()
+        result = step(docs)
+        _left[:] = [path for path in store.intermediates() if path not in before]
+        return result
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return secret_scan.mask_secrets(docs)
+    return run_stage
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    ship_package(spark)
+def pack(docs: DataFrame) -> DataFrame:
     return packing.packed_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
-    ("quality rules", keep_good_documents),
-    ("near-duplicates", keep_one_of_near_duplicates),
-    ("repeated passages", remove_repeated_passages),
-    ("secrets", mask_secrets),
-    ("packing", pack_sequences),
+    ("quality rules", stage(quality_rules.keep_good)),
+    ("near-duplicates", stage(near_duplicates.keep_one_of_each)),
+    ("repeated passages", stage(passages.remove_repeated_passages)),
+    ("secrets", stage(secret_scan.mask_secrets)),
+    ("packing", stage(pack)),
 ]
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the packed pieces."""
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    for name, apply in STAGES:
+        docs = store.save_table(apply(spark, docs, folder), None, name.replace(" ", "-"))
     return docs
