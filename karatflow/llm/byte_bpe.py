@@ -19,10 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from karatflow.llm.tokens import CachedEncoder, in_portions
+from karatflow.llm.tokens import SPLIT, CachedEncoder, in_portions
 
-# The split pattern that belongs to the rank files.
-SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NONE = np.int64(1) << 60
 SHORT = 64
 SHIFT = 24

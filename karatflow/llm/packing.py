@@ -11,18 +11,19 @@ one window more.
 from __future__ import annotations
 
 import heapq
-import os
-from collections.abc import Iterator
+import json
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from karatflow.llm.tokens import CachedEncoder, in_portions
+from karatflow.llm.tokens import SPLIT, CachedEncoder, in_portions
 
 END_OF_TEXT = 0
 
@@ -70,21 +71,28 @@ def pack(sizes: list[int], capacity: int) -> np.ndarray:
         windows += 1
 
 
-@lru_cache(maxsize=2)
-def encoder_of(definition: str) -> CachedEncoder:
-    """One encoder for each tokenizer definition in a Python worker, kept from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    from tokenizers import Tokenizer
+def byte_tokens(definition: str) -> dict[bytes, int]:
+    """The tokens of a byte-level tokenizer definition (JSON) as bytes, with their ids.
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    Such a definition writes each byte as one character: printable Latin-1 characters stand for themselves,
+    and the other bytes, in order, for the characters from U+0100 on.
+    """
+    model, added = (json.loads(definition)[k] for k in ("model", "added_tokens"))
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte_of = {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    special = {t["content"] for t in added}
+    return {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items() if token not in special}
 
-    def encode_many(texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), 10_000):
-            for found in tokenizer.encode_batch_fast(texts[start : start + 10_000], add_special_tokens=False):
-                yield np.array(found.ids, dtype="<u4").tobytes()
 
-    return CachedEncoder(encode_many)
+@lru_cache(maxsize=2)
+def encoder_of(definition: str) -> CachedEncoder:
+    """One encoder for each tokenizer definition in a Python worker, kept from task to task.
+
+    Ids rise with the order of merges, so ``tiktoken``, which encodes short pieces several times faster than
+    ``tokenizers``, gives the same ids.
+    """
+    encoding = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=byte_tokens(definition), special_tokens={})
+    return CachedEncoder(lambda texts: (array("I", encoding.encode_ordinary(t)).tobytes() for t in texts))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, key: str = "doc_id", text: str = "text",

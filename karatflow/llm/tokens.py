@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+# The split pattern that belongs to the public byte-level vocabularies.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 # A single space between two other characters always starts a new token of the byte-level split pattern.
 BREAK = re.compile(r"(?<=\S)(?= \S)")
 
@@ -37,10 +40,10 @@ class CachedEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [pieces(t) for t in texts]
         known = self.known
-        new = list({p for own in cut for p in own if p not in known})
+        new = list(set().union(*cut).difference(known))
         if new and len(known) + len(new) > self.limit:
             known.clear()
-            new = list({p for own in cut for p in own})
+            new = list(set().union(*cut))
         known.update(zip(new, self.encode_many(new)))
         return [b"".join(map(known.__getitem__, own)) for own in cut]
 
