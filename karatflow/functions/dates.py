@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +58,19 @@ def expected_date(text: Column) -> Column:
 def production_date(text: Column, profile: Profile = DEFAULT) -> Column:
     """The production date: ``lead_days`` calendar days before delivery, dd-MM-yyyy."""
     return day_first(F.date_sub(parse_delivery_date(text), profile.lead_days))
+
+
+def moment(text: str) -> Column:
+    """The instant that an ISO text names, in UTC unless it has a zone, whatever the session's time zone."""
+    at = datetime.fromisoformat(text)
+    return F.timestamp_seconds(F.lit((at if at.tzinfo else at.replace(tzinfo=timezone.utc)).timestamp()))
+
+
+def utc_date(at: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
+
+
+def utc_hour(at: Column) -> Column:
+    """The start of an instant's UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(at) / 3600) * 3600)

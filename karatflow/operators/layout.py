@@ -2,8 +2,7 @@
 
 Both routes end here.  The web-upload route keeps every line; the order
 routes use validated work orders.  Engine column names are turned into the
-sheet's column names last, and only layout columns that the route produces
-are written.
+sheet's column names last; columns that a route does not produce are empty text.
 """
 
 from __future__ import annotations
@@ -71,6 +70,7 @@ def web_lines(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
         "expected": dates.expected_date(F.col("target_date")),
         "production": dates.production_date(F.col("target_date"), profile),
         "merged": F.lit(0),
+        "component_no": F.lit(1),
         "grade_code": F.coalesce(codes.grade_code(item), F.lit("")),
     })
     df = df.withColumn("kt_quality", karat.karat_quality(F.col("kt_final"), F.col("stone_quality")))
@@ -82,6 +82,7 @@ def layout_columns(remarks_mode: str = "fixed", profile: Profile = DEFAULT, with
     special = (F.lit(profile.standard_note) if remarks_mode == "fixed"
                else F.coalesce(F.col("special_remarks_a"), F.lit("")))
     cols = {
+        "SrNo": F.lit(""),
         "StyleCode": F.col("ext_item_id"),
         "ItemSize": F.col("item_size"),
         "OrderQty": F.col("order_qty").cast("string"),
@@ -109,9 +110,9 @@ def layout_columns(remarks_mode: str = "fixed", profile: Profile = DEFAULT, with
         "Article code": F.col("article_code"),
         "Sub Product Code": F.col("sub_product_code"),
     }
-    if with_error:
-        cols["Error"] = F.col("error")
-    return [cols[name].alias(name) for name in profile.export_layout if name in cols]
+    cols["Error"] = F.col("error") if with_error else F.lit("")
+    # The frame's group key is the layout's Metal column.
+    return [cols[name].alias(name) for name in profile.export_layout if name != "Metal"]
 
 
 def header_of(frame: DataFrame, profile: Profile = DEFAULT) -> list[str]:
@@ -129,6 +130,9 @@ def header_column(name: str) -> Column:
 
 def export_frame(rows: DataFrame, remarks_mode: str = "fixed", profile: Profile = DEFAULT,
                  with_error: bool = False) -> DataFrame:
-    """Group keys, position, karat and the layout columns of export rows."""
-    return rows.select(*export.GROUP, "file_no", "row_no", "kt_final",
+    """Group keys, position, work order, karat and the layout columns of export rows.
+
+    Components of one set share a position; ``component_no`` orders them.
+    """
+    return rows.select(*export.GROUP, "file_no", "row_no", "component_no", "wo_srl", "kt_final",
                        *layout_columns(remarks_mode, profile, with_error))

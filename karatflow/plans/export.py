@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 
 from karatflow.operators import enrich, export, layout, rollup
 from karatflow.plans.decode import KT_FINAL_SQL_EXPR, METAL_SQL_EXPR
-from karatflow.plans.orders import FLAGGED_SQL
+from karatflow.plans.orders import EXPLODED_SQL, FLAGGED_SQL
 from karatflow.plans.sqltext import case_map
 from karatflow.profile import DEFAULT, Profile
 from karatflow.sources import sinks, store, tables
@@ -77,6 +77,14 @@ SELECT * FROM (
   FROM m LEFT JOIN ordinary o ON m.batch_id = o.batch_id AND m.metal = o.metal) WHERE reason IS NOT NULL"""
 
 
+REJECTED_COMPONENTS_SQL = "WITH " + EXPLODED_SQL + f""",
+m AS (SELECT *, {METAL_SQL_EXPR} AS metal FROM exploded),
+ordinary AS (SELECT DISTINCT batch_id, metal FROM m WHERE merged_set = 0 AND metal IS NOT NULL)
+SELECT batch_id, wo_srl, component_no, merged_set, ext_item_id, metal,
+  CASE WHEN metal IS NULL THEN 'no metal' ELSE 'set metal without ordinary rows' END AS reason
+FROM m WHERE metal IS NULL OR (merged_set = 1 AND NOT EXISTS (
+  SELECT 1 FROM ordinary o WHERE o.batch_id = m.batch_id AND o.metal = m.metal))"""
+
 JSON_ROWS = 50_000
 
 # ---- jobs -----------------------------------------------------------------------------------
@@ -135,6 +143,16 @@ def rejected_export_rows(spark: SparkSession, folder: str, profile: Profile = DE
         "batch_id", "wo_srl", "merged_set", "metal", "reason")
 
 
+def rejected_components(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Work orders and set components that ``process_orders`` leaves out, with the reason.
+
+    With the exported rows they make up every work order after sets are split.
+    """
+    w = enrich.flag_sets(rollup.roll_up_work_orders(tables.order_lines(spark, folder), profile=profile))
+    return export.rejected_rows(enrich.explode_sets(w), profile).select(
+        "batch_id", "wo_srl", "component_no", "merged_set", "ext_item_id", "metal", "reason")
+
+
 def kept_sheets(rows: DataFrame, run_date: str = RUN_DATE, profile: Profile = DEFAULT,
                 drop_unknown: bool = True) -> DataFrame:
     """Sheets of each book, numbered and uniquely named.
@@ -169,7 +187,7 @@ def export_workbooks(spark: SparkSession, folder: str, out: str | None = None, r
     sheets = store.materialize(kept_sheets(rows, run_date, profile).filter(fits_sheet(profile)), "sheets")
     header = layout.header_of(rows, profile)
     to_write = rows.join(sheets.select(*export.GROUP, "sheet_no"), export.GROUP)
-    sinks.write_workbooks(to_write, sheets, path, header).count()
+    sinks.write_workbooks(to_write, sheets, path, header)
     return sheets.select("batch_id", "sheet_no", "sheet_name", "metal", "grade_code", "row_count")
 
 

@@ -6,7 +6,7 @@ masters come from the flat ``style_master`` and ``design_xref`` tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from karatflow.functions import codes
@@ -194,6 +194,18 @@ WITH m AS ({MIRROR_REMARKS_SQL})
 SELECT batch_id, file_no, row_no, {_append_sql('special_remarks_a')} AS special_remarks_a,
   {_append_sql('special_remarks_b')} AS special_remarks_b FROM m"""
 
+_ALIKE_SQL = "nullif(regexp_replace(lower(regexp_replace({c}, '[\\s\\x0B\\x{{85}}\\p{{Z}}]+', '', 'g')), 'dt$', ''), '')"
+STYLE_CODE_REPAIRS_SQL = "WITH " + EXPLODED_SQL + f""",
+unknown AS (SELECT ext_item_id, {_ALIKE_SQL.format(c='ext_item_id')} AS alike,
+    count(DISTINCT (batch_id, coalesce(wo_srl, '<none>'))) AS work_orders
+  FROM exploded WHERE ext_item_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM style_master m WHERE m.style_code = exploded.ext_item_id) GROUP BY ext_item_id),
+named AS (SELECT style_code, {_ALIKE_SQL.format(c='style_code')} AS alike, false AS by_sku FROM style_master
+  UNION ALL SELECT style_code, {_ALIKE_SQL.format(c='sku_no')}, true FROM style_master)
+SELECT u.ext_item_id, n.style_code, bool_and(n.by_sku) AS by_sku, any_value(u.work_orders) AS work_orders
+FROM unknown u JOIN named n ON u.alike = n.alike WHERE n.style_code IS NOT NULL
+GROUP BY u.ext_item_id, n.style_code"""
+
 
 # ---- jobs -----------------------------------------------------------------------------------
 
@@ -271,6 +283,30 @@ def set_components_check(spark: SparkSession, folder: str, profile: Profile = DE
         *KEY, "component_no", "ext_item_id", "wrong_style_code", "error")
 
 
+def alike(code: Column) -> Column:
+    """What similar spellings of a style code share: no white space, lower case, one final ``dt`` removed."""
+    squeezed = F.lower(F.regexp_replace(code, r"(?U)\s+", ""))
+    return F.nullif(F.regexp_replace(squeezed, "dt$", ""), F.lit(""))
+
+
+def style_code_repairs(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
+    """Master styles that the orders' unknown style codes may mean, by spelling or by the retailer's own code.
+
+    Codes are reduced to one row each before they meet the master, so hot codes cost nothing extra.
+    """
+    master = _master(spark, folder).filter(F.col("style_code").isNotNull()).select("style_code", "sku_no")
+    used = enrich.explode_sets(work_orders(spark, folder, profile)).filter(F.col("ext_item_id").isNotNull())
+    unknown = (used.groupBy("ext_item_id", *KEY).agg(F.lit(1).alias("one"))
+               .groupBy("ext_item_id").agg(F.count("*").alias("work_orders"))
+               .join(master.select(F.col("style_code").alias("ext_item_id")), "ext_item_id", "left_anti"))
+    names = master.select("style_code", F.explode(F.array(
+        F.struct(alike(F.col("style_code")).alias("alike"), F.lit(False).alias("by_sku")),
+        F.struct(alike(F.col("sku_no")).alias("alike"), F.lit(True).alias("by_sku")))).alias("n"))
+    named = names.groupBy("n.alike", "style_code").agg(F.min("n.by_sku").alias("by_sku"))
+    return (unknown.withColumn("alike", alike(F.col("ext_item_id"))).join(named, "alike")
+            .select("ext_item_id", "style_code", "by_sku", "work_orders"))
+
+
 def remarks(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
     """Work orders with set flags, master lookups and every stage of the computed remarks."""
     master = _master(spark, folder)

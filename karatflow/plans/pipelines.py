@@ -43,7 +43,7 @@ def _maybe_write(rows: DataFrame, out: str | None, profile: Profile) -> None:
         return
     sheets = sheet_sizes(rows).filter(fits_sheet(profile))
     header = layout.header_of(rows, profile)
-    sinks.write_workbooks(rows.join(sheets, ["batch_id", "sheet_no"], "left_semi"), sheets, out, header).count()
+    sinks.write_workbooks(rows.join(sheets, ["batch_id", "sheet_no"], "left_semi"), sheets, out, header)
 
 
 def sheet_sizes(rows: DataFrame) -> DataFrame:

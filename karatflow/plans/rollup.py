@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karatflow.functions.dates import moment
 from karatflow.operators import rollup
 from karatflow.profile import DEFAULT, Profile
 from karatflow.sources import tables
@@ -112,6 +113,21 @@ UPSERT_WORK_ORDERS_SQL = "WITH " + WORK_ORDERS_SQL + """
 SELECT batch_id, wo_srl, file_no, row_no, item_id, ext_item_id, dia_wt, diamond_pieces FROM work_orders
 WHERE batch_id IN (SELECT batch_id FROM order_lines WHERE received_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00')"""
 
+_COMPARED = ("item_id", "ext_item_id", "article_code", "sub_product_code", "dia_wt", "diamond_pieces")
+LATE_FILE_CHANGES_SQL = """
+WITH starts AS (SELECT batch_id, min(received_at) + INTERVAL 24 HOUR AS late FROM order_lines GROUP BY batch_id),
+early_lines AS (SELECT l.* FROM order_lines l JOIN starts s USING (batch_id) WHERE l.received_at < s.late),
+a AS (WITH """ + WORK_ORDERS_SQL.replace("FROM order_lines", "FROM early_lines") + """ SELECT * FROM work_orders),
+b AS (WITH """ + WORK_ORDERS_SQL + """ SELECT * FROM work_orders)
+SELECT coalesce(a.batch_id, b.batch_id) AS batch_id, coalesce(a.wo_srl, b.wo_srl) AS wo_srl,
+  CASE WHEN a.batch_id IS NULL THEN 'added' WHEN b.batch_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  a.item_id AS item_id_before, b.item_id AS item_id_after,
+  a.ext_item_id AS ext_item_id_before, b.ext_item_id AS ext_item_id_after,
+  a.dia_wt AS dia_wt_before, b.dia_wt AS dia_wt_after,
+  a.diamond_pieces AS diamond_pieces_before, b.diamond_pieces AS diamond_pieces_after
+FROM a FULL JOIN b ON a.batch_id = b.batch_id AND coalesce(a.wo_srl, '<none>') = coalesce(b.wo_srl, '<none>')
+WHERE a.batch_id IS NULL OR b.batch_id IS NULL OR """ + " OR ".join(f"a.{c} IS DISTINCT FROM b.{c}" for c in _COMPARED)
+
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return tables.order_lines(spark, folder)
@@ -200,8 +216,8 @@ DEFAULT_SINCE = "2026-07-01 00:00:00"
 
 
 def touched_books(lines: DataFrame, since: str) -> DataFrame:
-    """Books with any line received at or after ``since``."""
-    return lines.filter(F.col("received_at") >= F.to_timestamp(F.lit(since))).select("batch_id").distinct()
+    """Books with any line received at or after ``since`` (UTC unless it names a zone)."""
+    return lines.filter(F.col("received_at") >= moment(since)).select("batch_id").distinct()
 
 
 def upsert_work_orders(spark: SparkSession, folder: str, since: str = DEFAULT_SINCE,
@@ -219,3 +235,32 @@ def upsert_work_orders(spark: SparkSession, folder: str, since: str = DEFAULT_SI
     store = store or tables_store.scratch_path(spark, "work_order_books")
     tables_store.replace_groups(spark, rows, touched, store)
     return tables_store.read_groups(spark, store).join(touched, "batch_id", "left_semi").select(*rows.columns)
+
+
+def late_file_changes(spark: SparkSession, folder: str, hours: int = 24, profile: Profile = DEFAULT) -> DataFrame:
+    """Work orders that files arriving ``hours`` or more after a book's first line added, removed or changed.
+
+    Only books with late lines are rolled up, once without and once with those lines.
+    """
+    lines = _lines(spark, folder)
+    received = F.col("received_at")
+    books = lines.groupBy("batch_id").agg(
+        (F.min(received) + F.make_dt_interval(hours=F.lit(hours))).alias("late"), F.max(received).alias("last"),
+        F.bool_or(received.isNull()).alias("undated"))
+    late = books.filter((F.col("last") >= F.col("late")) | F.col("undated")).select("batch_id", "late")
+    whole = lines.join(late, "batch_id")
+
+    def version(name: str, of: DataFrame) -> DataFrame:
+        return rollup.roll_up_work_orders(of.drop("late"), profile=profile).select(
+            *rollup.ORDER_KEY, F.lit(name).alias("version"), F.struct(*_COMPARED).alias("order"))
+
+    both = version("before", whole.filter(received < F.col("late"))).union(version("after", whole))
+    pick = lambda name: F.max(F.when(F.col("version") == name, F.col("order"))).alias(name)
+    before, after = F.col("before"), F.col("after")
+    change = (F.when(before.isNull(), "added").when(after.isNull(), "removed")
+              .when(~before.eqNullSafe(after), "changed"))
+    return (both.groupBy(*rollup.ORDER_KEY).agg(pick("before"), pick("after"))
+            .withColumn("change", change).filter(F.col("change").isNotNull())
+            .select(*rollup.ORDER_KEY, "change", *[
+                F.col(f"{v}.{c}").alias(f"{c}_{v}") for c in ("item_id", "ext_item_id", "dia_wt", "diamond_pieces")
+                for v in ("before", "after")]))

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as Spark resolves it: without a scheme, the cluster's default one."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+
+
 def replace_groups(spark: SparkSession, rows: DataFrame, groups: DataFrame, path: str, key: str = "batch_id") -> None:
     """Let ``rows`` be all that the table at ``path`` holds of the ``groups`` (values of ``key``); others are kept.
 
@@ -65,12 +71,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     data, which is much cheaper for wide rows.  Each call uses a new folder;
     :func:`remove_intermediates` removes them when their results are no longer read.
     """
-    path = scratch_path(df.sparkSession, f"materialized/{name}")
+    path = intermediate_path(df.sparkSession, name)
     df.write.parquet(path)
-    _MADE.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+def intermediate_path(spark: SparkSession, name: str) -> str:
+    """A new shared folder for an intermediate result, which :func:`remove_intermediates` removes."""
+    path = scratch_path(spark, f"materialized/{name}")
+    _MADE.append(path)
+    return path
+
+
 def intermediates() -> list[str]:
     """Folders of the intermediate results this process has stored and not removed, in order."""
     return list(_MADE)

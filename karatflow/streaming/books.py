@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from karatflow.functions import dates
 from karatflow.sources import store
 from karatflow.sources.tables import SCHEMAS
 
@@ -103,7 +104,7 @@ def intake_batch_writer(position_store: str, result_table: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         arrived = (batch.groupBy(*POSITION).agg(F.min("received_at").alias("received_at"))
-                   .withColumns({"day": F.to_date("received_at"), "book_bucket": store.book_bucket(F.col("batch_id"))}))
+                   .withColumns({"day": dates.utc_date(F.col("received_at")), "book_bucket": store.book_bucket(F.col("batch_id"))}))
         arrived = arrived.checkpoint(eager=True)
         if arrived.isEmpty():
             return
@@ -116,7 +117,7 @@ def intake_batch_writer(position_store: str, result_table: str):
         stored = spark.read.parquet(position_store)
         own = stored.filter(F.col("book_bucket").isin(buckets)).join(arrived.select(*POSITION), POSITION, "left_semi")
         days = own.select("day").distinct().checkpoint(eager=True)
-        hourly = (stored.join(days, "day", "left_semi").groupBy("day", F.date_trunc("hour", "received_at").alias("hour"))
+        hourly = (stored.join(days, "day", "left_semi").groupBy("day", dates.utc_hour(F.col("received_at")).alias("hour"))
                   .agg(F.count("*").alias("lines"),
                        F.count_distinct("batch_id", "file_no").alias("files"),
                        F.count_distinct("batch_id").alias("books")))

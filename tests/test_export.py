@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
 from karatflow.plans import export
+from karatflow.profile import EXPORT_LAYOUT
 from karatflow.sources import sinks, workbooks
 
 CASES = [
@@ -15,6 +16,7 @@ CASES = [
     ("group_manifest", export.group_manifest, export.GROUP_MANIFEST_SQL),
     ("group_label", export.group_label, export.GROUP_LABEL_SQL),
     ("drop_unknown_groups", export.drop_unknown_groups, export.DROP_UNKNOWN_GROUPS_SQL),
+    ("rejected_components", export.rejected_components, export.REJECTED_COMPONENTS_SQL),
     ("rejected_export_rows", export.rejected_export_rows, export.REJECTED_EXPORT_ROWS_SQL),
 ]
 
@@ -40,6 +42,8 @@ def test_export_workbooks_round_trip(spark, folder, duck):
     first = sheets.orderBy("batch_id").first()
     with open(os.path.join(out, "books", f"{first.batch_id}.xlsx"), "rb") as f:
         rows = list(workbooks.read_workbook(f.read()))
+    assert rows[0][3] == list(EXPORT_LAYOUT) and len(EXPORT_LAYOUT) == 29
+    assert all(f.endswith(".xlsx") for f in os.listdir(os.path.join(out, "books")) if not f.startswith("."))
     names = {r[1] for r in rows}
     expected = {r.sheet_name for r in sheets.filter(F.col("batch_id") == first.batch_id).collect()}
     assert names == expected

@@ -27,6 +27,7 @@ CASES = [
     ("make_only_suffix", orders.make_only_suffix, orders.MAKE_ONLY_SUFFIX_SQL),
     ("force_standard_note", orders.force_standard_note, orders.FORCE_STANDARD_NOTE_SQL),
     ("mirror_remarks", orders.mirror_remarks, orders.MIRROR_REMARKS_SQL),
+    ("style_code_repairs", orders.style_code_repairs, orders.STYLE_CODE_REPAIRS_SQL),
     ("append_standard_note", orders.append_standard_note, orders.APPEND_STANDARD_NOTE_SQL),
 ]
 

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from karatflow.plans import pipelines
-from karatflow.sources import workbooks
+from karatflow.sources import sinks, store, workbooks
 from karatflow.profile import DEFAULT
 
 
@@ -41,6 +41,19 @@ def test_merge_and_convert_writes_books(spark, folder):
         assert any(r[2] == 1 and "StyleCode" in r[3] for r in workbooks.read_workbook(f.read()))
 
 
+def test_components_of_a_set_keep_their_order_in_workbooks(spark):
+    # Made-up export rows: one set split into three components at the same position.
+    cells = [(1, 1, 1, 1, n, style) for n, style in ((3, "C"), (1, "A"), (2, "B"))]
+    rows = spark.createDataFrame(cells, "batch_id long, sheet_no int, file_no int, row_no long, component_no int, StyleCode string")
+    sheets = spark.createDataFrame([(1, 1, "S")], "batch_id long, sheet_no int, sheet_name string")
+    out = os.path.join(tempfile.mkdtemp(prefix="kf-set-"), "books")
+    before = store.intermediates()
+    assert sinks.write_workbooks(rows, sheets, out, ["StyleCode"]).count() == 1
+    assert not [p for p in store.intermediates() if p not in before and "sheet-fragments" in p]
+    with open(os.path.join(out, "1.xlsx"), "rb") as f:
+        assert [r[3] for r in workbooks.read_workbook(f.read())] == [["StyleCode"], ["A"], ["B"], ["C"]]
+
+
 def test_sheet_limit_refuses_only_in_workbooks(spark):
     small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     tiny = dataclasses.replace(DEFAULT, max_sheet_rows=5)

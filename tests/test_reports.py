@@ -8,6 +8,7 @@ from karatflow.plans import reports
 CASES = [
     ("delivery_schedule", reports.delivery_schedule, reports.DELIVERY_SCHEDULE_SQL),
     ("top_styles_by_month", reports.top_styles_by_month, reports.TOP_STYLES_BY_MONTH_SQL),
+    ("material_requirements", reports.material_requirements, reports.MATERIAL_REQUIREMENTS_SQL),
     ("metal_grade_summary", reports.metal_grade_summary, reports.METAL_GRADE_SUMMARY_SQL),
 ]
 
