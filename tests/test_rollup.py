@@ -91,3 +91,9 @@ def test_upsert_replaces_only_touched_books(spark, folder):
     assert store.read_groups(spark, path).count() == total and again.count() == rows.count()
     assert touched > 0
     assert store.read_groups(spark, path).filter(F.col("dia_wt").isNull()).count() == 0
+
+
+def test_late_file_changes(spark, folder, duck):
+    changes = rollup.late_file_changes(spark, folder)
+    assert_same(changes, duck, rollup.LATE_FILE_CHANGES_SQL)
+    assert changes.count() > 0
