@@ -97,10 +97,10 @@ def candidate_links(sets: DataFrame, percent: int, hot: int) -> DataFrame:
     A key that over ``hot`` sets share is left out where at most a quarter of a set's keys are such; sets that
     common text makes up for more keep theirs.  Linked sets share far more than a quarter of their keys.
     """
-    keyed = sets.select("node", F.explode("keys").alias("k"))
+    keyed = sets.select("node", F.size("keys").alias("held"), F.explode("keys").alias("k"))
     shared = keyed.groupBy("k").agg(F.count("*").alias("c")).where("c > 1")
-    chosen = (keyed.join(shared, "k").groupBy("node").agg(F.collect_list(F.struct("k", "c")).alias("ks"))
-              .select("node", F.expr(f"if(4 * size(filter(ks, x -> x.c > {hot})) <= {KEYS}, filter(ks, x -> x.c <= {hot}), ks)").alias("ks")))
+    chosen = (keyed.join(shared, "k").groupBy("node", "held").agg(F.collect_list(F.struct("k", "c")).alias("ks"))
+              .select("node", F.expr(f"if(4 * size(filter(ks, x -> x.c > {hot})) <= held, filter(ks, x -> x.c <= {hot}), ks)").alias("ks")))
     rows = chosen.join(sets.select("node", "n", "map"), "node").select(F.explode("ks.k").alias("k"), "node", "n", "map")
 
     def compare(batches):
