@@ -19,44 +19,52 @@ def _legal_name(legal: str = "legal_name", firm: str = "firm_name"):
     return F.when(F.col(legal).isNull() | (F.col(legal) == ""), F.col(firm)).otherwise(F.col(legal))
 
 
+def summarised_styles(t: dict[str, DataFrame]) -> DataFrame:
+    """Customer styles with their summary: the one join of two large tables on the style id."""
+    styles = t["party_styles"].select(
+        "style_id", F.col("style_code").alias("sku_no"), "reference_id", "grp_no", "customer_id", "company_id",
+        "item_size_id", "make_type_no")
+    summaries = t["style_summaries"].select(
+        "style_id", "base_desg_no", "base_metal_id", "base_stone_id", "tot_dia_pc", "tot_dia_wt", "net_wt",
+        "net_wt_not_base", "gross_wt")
+    return styles.join(summaries, "style_id")
+
+
+def with_party(styles: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    """Styles complete in base style, product group and party, with those tables' columns added."""
+    base = t["base_styles"].select(F.col("style_id").alias("reference_id"), "style_code")
+    groups = t["product_groups"].select("grp_no", F.col("grp_group_name").alias("main_group"), F.col("grp_name").alias("sub_group"))
+    parties = t["parties"].select(F.col("party_no").alias("customer_id"), _legal_name().alias("legal_name"),
+                                  F.col("firm_name").alias("party_name"), "party_code")
+    return styles.join(base, "reference_id").join(groups, "grp_no").join(parties, "customer_id")
+
+
+def with_attributes(styles: DataFrame, t: dict[str, DataFrame]) -> DataFrame:
+    """Styles with collection, base metal and stone, size, make type and manufacturer, null where unknown."""
+    def lookup(table: str, key: str, own_key: str, **columns: str) -> tuple[DataFrame, str]:
+        return t[table].select(F.col(key).alias(own_key), *[F.col(c).alias(name) for name, c in columns.items()]), own_key
+
+    for table, key in (
+            lookup("design_collections", "desg_no", "base_desg_no", collection_name="desg_name", collection_code="desg_code"),
+            lookup("stock_items", "item_id", "base_metal_id", base_metal="item_code"),
+            lookup("stock_items", "item_id", "base_stone_id", base_stone="item_code"),
+            lookup("common_masters", "common_master_id", "item_size_id", item_size="code"),
+            lookup("common_masters", "common_master_id", "make_type_no", make_type="name"),
+            lookup("parties", "party_no", "company_id", manufacturer="firm_name")):
+        styles = styles.join(table, key, "left")
+    return styles
+
+
 def join_style_master(t: dict[str, DataFrame]) -> DataFrame:
     """Customer styles complete in summary, base style, product group and party (values as stored)."""
-    ps = t["party_styles"].alias("ps")
-    summ = t["style_summaries"].select("style_id")
-    base = t["base_styles"].select(F.col("style_id").alias("_base_id"), F.col("style_code").alias("_base_code"))
-    groups = t["product_groups"].select("grp_no", "grp_group_name", "grp_name")
-    parties = t["parties"].select(F.col("party_no"), "legal_name", "firm_name", "party_code")
-    j = (ps.join(summ, "style_id")
-         .join(base, F.col("ps.reference_id") == F.col("_base_id"))
-         .join(groups, "grp_no")
-         .join(parties, F.col("ps.customer_id") == F.col("party_no")))
-    return j.select(
-        F.col("style_id"), F.col("ps.style_code").alias("sku_no"), F.col("_base_code").alias("style_code"),
-        F.col("grp_group_name").alias("main_group"), F.col("grp_name").alias("sub_group"),
-        F.col("ps.customer_id").alias("customer_id"), _legal_name().alias("legal_name"),
-        F.col("firm_name").alias("party_name"), F.col("party_code"))
+    return with_party(summarised_styles(t), t).select(
+        "style_id", "sku_no", "style_code", "main_group", "sub_group", "customer_id", "legal_name", "party_name", "party_code")
 
 
 def lookup_style_attributes(t: dict[str, DataFrame]) -> DataFrame:
     """Collection, base metal and stone, size, make type and manufacturer of each summarised style."""
-    ps = t["party_styles"].select("style_id", "item_size_id", "make_type_no", "company_id")
-    summ = t["style_summaries"].select("style_id", "base_desg_no", "base_metal_id", "base_stone_id")
-    coll = t["design_collections"].select(F.col("desg_no"), "desg_name", "desg_code")
-    metal = t["stock_items"].select(F.col("item_id").alias("_metal_id"), F.col("item_code").alias("base_metal"))
-    stone = t["stock_items"].select(F.col("item_id").alias("_stone_id"), F.col("item_code").alias("base_stone"))
-    size = t["common_masters"].select(F.col("common_master_id").alias("_size_id"), F.col("code").alias("item_size"))
-    make = t["common_masters"].select(F.col("common_master_id").alias("_make_id"), F.col("name").alias("make_type"))
-    maker = t["parties"].select(F.col("party_no").alias("_maker_id"), F.col("firm_name").alias("manufacturer"))
-    j = (ps.join(summ, "style_id")
-         .join(coll, F.col("base_desg_no") == F.col("desg_no"), "left")
-         .join(metal, F.col("base_metal_id") == F.col("_metal_id"), "left")
-         .join(stone, F.col("base_stone_id") == F.col("_stone_id"), "left")
-         .join(size, F.col("item_size_id") == F.col("_size_id"), "left")
-         .join(make, F.col("make_type_no") == F.col("_make_id"), "left")
-         .join(maker, F.col("company_id") == F.col("_maker_id"), "left"))
-    return j.select("style_id", F.col("desg_name").alias("collection_name"),
-                    F.col("desg_code").alias("collection_code"), "base_metal", "base_stone", "item_size",
-                    "make_type", "manufacturer")
+    return with_attributes(summarised_styles(t), t).select(
+        "style_id", "collection_name", "collection_code", "base_metal", "base_stone", "item_size", "make_type", "manufacturer")
 
 
 CLIENT_MASTER_COLUMNS = [
@@ -76,23 +84,19 @@ def client_style_master(t: dict[str, DataFrame], profile: Profile = DEFAULT, num
     ``ord`` values, so with ``numbered=False`` it is the master-order key
     itself (a struct), which saves the global numbering.
     """
-    core = join_style_master(t).filter(
+    core = with_party(summarised_styles(t), t).filter(
         F.coalesce(F.lower(F.col("legal_name")).contains(profile.client.lower()), F.lit(False)))
-    attrs = lookup_style_attributes(t)
-    summ = t["style_summaries"].select("style_id", "tot_dia_pc", "tot_dia_wt", F.col("net_wt").alias("_net"),
-                                       "net_wt_not_base", "gross_wt")
-    j = core.join(attrs, "style_id", "left").join(summ, "style_id", "left")
     text = {"sku_no": "sku_no", "style_code": "style_code", "main_group_prdct_ctg": "main_group",
             "sub_group_prdct_ctg": "sub_group", "legal_name": "legal_name", "party_name": "party_name",
             "party_code": "party_code", "base_collection_name": "collection_name",
             "base_collection_code": "collection_code", "base_metal": "base_metal", "base_stone": "base_stone",
             "item_size": "item_size", "make_type": "make_type", "manufacturer": "manufacturer"}
-    out = j.select(
+    out = with_attributes(core, t).select(
         "style_id",
         *[F.coalesce(F.col(src), F.lit("")).alias(dst) for dst, src in text.items()],
         F.coalesce(F.col("tot_dia_pc"), F.lit(0)).cast("bigint").alias("diamond_pcs"),
         F.coalesce(F.col("tot_dia_wt"), F.lit(0)).cast("decimal(18,4)").alias("diamond_wt"),
-        F.coalesce(F.col("_net") + F.col("net_wt_not_base"), F.lit(0)).cast("decimal(18,3)").alias("net_wt"),
+        F.coalesce(F.col("net_wt") + F.col("net_wt_not_base"), F.lit(0)).cast("decimal(18,3)").alias("net_wt"),
         F.coalesce(F.col("gross_wt"), F.lit(0)).cast("decimal(18,3)").alias("gross_wt"),
     )
     if not numbered:

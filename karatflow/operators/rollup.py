@@ -7,8 +7,8 @@ book sharing ``wo_srl`` (all null-``wo_srl`` lines form one more work order);
 it keeps its first line by position and the totals of its certified diamond
 lines.
 
-Plan shape: copies are removed by an aggregate on the position (combined map
-side, so a file loaded many times costs one partial row per task).  The footer
+Plan shape: lines are shuffled once by position, where copies are removed and
+the footer is taken off.  The footer
 is a top-4 per book computed with a ranking window whose limit Spark applies
 before the shuffle, so only four rows per book and task move.  The work-order
 aggregate groups by ``(batch_id, wo_srl)`` with partial aggregation, so a huge
@@ -56,9 +56,12 @@ def footer_positions(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
 
 
 def trim_footer(lines: DataFrame, profile: Profile = DEFAULT, columns: list[str] | None = None) -> DataFrame:
-    """Distinct positions of each book without its footer, keeping ``columns``."""
+    """Distinct positions of each book without its footer, keeping ``columns``.
+
+    Lines are dealt by position first, which serves both the removal of copies and the join with the footer.
+    """
     footer = footer_positions(lines, profile).select(*POSITION)
-    return distinct_positions(lines, columns).join(footer, list(POSITION), "left_anti")
+    return distinct_positions(lines.repartition(*POSITION), columns).join(footer, list(POSITION), "left_anti")
 
 
 def read_weight(text: Column) -> Column:

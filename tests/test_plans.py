@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from karatflow.operators import masters
 from karatflow.operators import rollup as ops
 from karatflow.plans import export, ingest, orders, pipelines, rollup
 from karatflow.sources import tables
@@ -36,6 +37,20 @@ def test_footer_limit_runs_before_the_shuffle(spark, folder):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_large_tables_move_once(spark, folder):
+    """Without broadcasts, as at scale: lines move by position and by work order, master tables are read once."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(ops.roll_up_work_orders(tables.order_lines(spark, folder)))
+        master = _plan(masters.client_style_master(tables.master_tables(spark, folder), numbered=False))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Two exchanges move whole lines; the other three move positions only, to find the footers.
+    assert lines.count("Exchange hashpartitioning") == 5
+    assert master.count("style_summaries.parquet") == master.count("party_styles.parquet") == 1
+
+
 def test_workbooks_read_back(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="kf-scan-"), "books")
