@@ -1,5 +1,6 @@
 """Export jobs against SQL statements; dataset and workbook round trips."""
 
+import dataclasses
 import os
 import tempfile
 
@@ -7,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
-from karatflow.plans import export
-from karatflow.profile import EXPORT_LAYOUT
+from karatflow.plans import export, pipelines
+from karatflow.profile import DEFAULT, EXPORT_LAYOUT
 from karatflow.sources import sinks, workbooks
 
 CASES = [
@@ -57,3 +58,25 @@ def test_export_workbooks_round_trip(spark, folder, duck):
 def test_groups_to_json(spark, folder):
     js = export.groups_to_json(spark, folder).first()
     assert js.records_json.startswith("[{") and '"StyleCode"' in js.records_json
+
+
+def test_groups_over_the_sheet_limit_are_reported(spark, folder, duck):
+    tiny = dataclasses.replace(DEFAULT, max_sheet_rows=20)
+    assert_same(export.refused_groups(spark, folder, profile=tiny), duck, export.WRITE_ORDER_GROUPS_SQL + " WHERE row_count >= 20")
+
+
+def test_layout_holds_every_line_in_its_group(spark, folder, duck):
+    rows = pipelines.project_export_layout(spark, folder)
+    assert_same(rows.groupBy("batch_id", "merged", "metal", "grade_code").agg(F.count("*").alias("row_count")), duck, export.WRITE_ORDER_GROUPS_SQL)
+
+
+def test_order_groups_are_the_sheets_of_the_order_job(spark):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    groups = {(r.batch_id, r.sheet_no, r.sheet_name): r for r in pipelines.order_export_groups(spark, small).collect()}
+    sheets = pipelines.sheet_sizes(pipelines.process_orders(spark, small)).collect()
+    assert {(r.batch_id, r.sheet_no, r.sheet_name): r.row_count for r in sheets} == {k: r.row_count for k, r in groups.items()}
+    ordered = [groups[k] for k in sorted(groups)]
+    for a, b in zip(ordered, ordered[1:]):
+        if a.batch_id == b.batch_id:
+            assert b.sheet_no == a.sheet_no + 1 and a.merged <= b.merged
+            assert (a.merged, a.metal) != (b.merged, b.metal) or a.grade_code < b.grade_code
