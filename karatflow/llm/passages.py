@@ -5,13 +5,16 @@ so any longer shared run has one.  Each seed points to the first document that h
 documents that keep their order are chained; a Fenwick tree over positions in the first document yields the best
 chain so far that a seed can continue, at a cost for the gap.  Chains are then aligned word by word beyond their
 ends, across single changed words, which gives the passages and their exact limits.
+
+The first document that holds a seed may hold too little around it, while a later one holds a whole passage.  So
+where short chains lie close together, runs as long as a passage are seeds too: their first holder has all of it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from karatflow.llm.near_duplicates import whole_groups
@@ -63,7 +66,7 @@ class PrefixMaximum:
         return best
 
 
-def chains(at: np.ndarray, ref: np.ndarray, gap_cost: float = 1.0) -> list[tuple[int, int, int, int]]:
+def chains(at: np.ndarray, ref: np.ndarray, run: int = RUN, gap_cost: float = 1.0) -> list[tuple[int, int, int, int]]:
     """Chains of seeds at positions ``at`` of one document and ``ref`` of the other: both starts and ends in words.
 
     Neighbours without an insertion between them are joined first.  With a gap cost in proportion to the words
@@ -71,10 +74,10 @@ def chains(at: np.ndarray, ref: np.ndarray, gap_cost: float = 1.0) -> list[tuple
     """
     order = np.lexsort((at, at - ref))
     at, ref = at[order], ref[order]
-    new = np.concatenate([[True], (np.diff(at - ref) != 0) | (np.diff(at) > RUN + STRETCH)])
+    new = np.concatenate([[True], (np.diff(at - ref) != 0) | (np.diff(at) > run + STRETCH)])
     first = np.flatnonzero(new)
     last = np.concatenate([first[1:], [len(at)]]) - 1
-    pieces = sorted(zip(at[first].tolist(), (at[last] + RUN).tolist(), ref[first].tolist(), (ref[last] + RUN).tolist()))
+    pieces = sorted(zip(at[first].tolist(), (at[last] + run).tolist(), ref[first].tolist(), (ref[last] + run).tolist()))
     if len(pieces) == 1:
         return pieces
     ranks = {r: i for i, r in enumerate(sorted({p[3] for p in pieces}))}
@@ -116,6 +119,60 @@ def word_limits(text: str) -> tuple[np.ndarray, np.ndarray]:
     return change[::2], change[1::2]
 
 
+def meetings(runs: DataFrame) -> DataFrame:
+    """Runs (``h``, ``k``, ``v``, ``p``) that an earlier document holds too, with its ``rk``, ``rv`` and ``rp``."""
+    first = runs.groupBy("h").agg(F.min(F.struct("k", "v", "p")).alias("first"), F.max(F.struct("k", "v")).alias("last"))
+    first = first.where("first.k != last.k or first.v != last.v").select("h", F.col("first.k").alias("rk"), F.col("first.v").alias("rv"), F.col("first.p").alias("rp"))
+    return runs.join(first, "h").where("k != rk or v != rv").select(F.xxhash64("k", "v", "rk", "rv").alias("g"), "h", "k", "v", "rk", "rv", "p", "rp")
+
+
+def linked_runs(met: DataFrame, run: int, least_words: int) -> DataFrame:
+    """Chains of the runs that each pair of documents shares; those under ``least_words`` list their runs' hashes."""
+
+    def chain(batches):
+        names = ["k", "v", "rk", "rv", "s", "e", "rs", "re", "weak"]
+        for table in whole_groups(batches, "g"):
+            columns = {c: table[c].to_numpy() for c in table.column_names}
+            out = []
+            cuts = [0, *(np.flatnonzero(np.diff(columns["g"])) + 1).tolist(), len(table)]
+            for a, b in zip(cuts, cuts[1:]):
+                pair, at = [int(columns[c][a]) for c in names[:4]], columns["p"][a:b].astype(np.int64)
+                for c in chains(at, columns["rp"][a:b].astype(np.int64), run):
+                    out.append((*pair, *c, columns["h"][a:b][(at >= c[0]) & (at < c[1])] if c[1] - c[0] < least_words else None))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), *[pa.int32()] * 4, pa.list_(pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+
+    return met.repartition("g").sortWithinPartitions("g").mapInArrow(
+        chain, "k bigint, v int, rk bigint, rv int, s int, e int, rs int, re int, weak array<bigint>")
+
+
+def whole_runs(docs: DataFrame, flat: DataFrame, linked: DataFrame, least_words: int) -> DataFrame:
+    """Runs of ``least_words`` words, in all documents, wherever short chains may hide a passage.
+
+    Every seed inside a repeated passage is met, so its chains follow each other without a gap in some document.
+    """
+    order = Window.partitionBy("k", "v").orderBy("s", "e")
+    before = F.max("e").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    zones = (linked.select("k", "v", "s", "e", "weak", F.coalesce(F.col("s") > before + (STRETCH - RUN), F.lit(True)).cast("int").alias("new"))
+             .withColumn("zone", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
+    zone = Window.partitionBy("k", "v", "zone")
+    wide = zones.withColumn("n", F.max("e").over(zone) - F.min("s").over(zone)).where(f"weak is not null and n >= {least_words - 2 * (STRETCH - 1)}")
+    asked = flat.join(wide.select(F.explode("weak").alias("h")).distinct(), "h", "left_semi").groupBy("k", "v").agg(F.collect_set("p").alias("asked"))
+
+    def cut(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            for k, v, t, at in zip(*(batch.column(c).to_pylist() for c in ("k", "v", "text", "asked"))):
+                words = hashes(t)
+                if len(words) >= least_words:
+                    near = np.unique(np.array(at)[:, None] - np.arange(least_words - RUN + 1))
+                    near = near[(near >= 0) & (near <= len(words) - least_words)]
+                    yield pa.RecordBatch.from_arrays([pa.array(run_hashes(words, least_words)[near].view(np.int64)), pa.array([k] * len(near), pa.int64()),
+                                                      pa.array([v] * len(near), pa.int32()), pa.array(near, pa.int32())], names=["h", "k", "v", "p"])
+
+    return docs.join(asked, ["k", "v"]).mapInArrow(cut, "h bigint, k bigint, v int, p int")
+
+
 def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50) -> DataFrame:
     """Passages of ``least_words`` words or more that an earlier document holds too, with few words changed.
 
@@ -136,24 +193,9 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     sown = materialize(name(docs).mapInArrow(sow, "k bigint, v int, h array<bigint>, p array<int>"), "seeds")
     flat = sown.select("k", "v", F.explode(F.arrays_zip("h", "p")).alias("s")).select("k", "v", "s.h", "s.p")
-    first = flat.groupBy("h").agg(F.min(F.struct("k", "v", "p")).alias("first"), F.max(F.struct("k", "v")).alias("last"))
-    first = first.where("first.k != last.k or first.v != last.v").select("h", F.col("first.k").alias("rk"), F.col("first.v").alias("rv"), F.col("first.p").alias("rp"))
-    met = flat.join(first, "h").where("k != rk or v != rv").select(F.xxhash64("k", "v", "rk", "rv").alias("g"), "k", "v", "rk", "rv", "p", "rp")
-
-    def chain(batches):
-        names = ["k", "v", "rk", "rv", "s", "e", "rs", "re"]
-        for table in whole_groups(batches, "g"):
-            columns = {c: table[c].to_numpy() for c in table.column_names}
-            out = []
-            cuts = [0, *(np.flatnonzero(np.diff(columns["g"])) + 1).tolist(), len(table)]
-            for a, b in zip(cuts, cuts[1:]):
-                pair = [int(columns[c][a]) for c in names[:4]]
-                out += [(*pair, *c) for c in chains(columns["p"][a:b].astype(np.int64), columns["rp"][a:b].astype(np.int64))]
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), *[pa.int32()] * 4]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-
-    linked = materialize(met.repartition("g").sortWithinPartitions("g").mapInArrow(
-        chain, "k bigint, v int, rk bigint, rv int, s int, e int, rs int, re int"), "chains")
+    linked = materialize(linked_runs(meetings(flat), RUN, least_words), "chains")
+    whole = materialize(whole_runs(name(docs), flat, linked, least_words), "whole_runs")
+    linked = linked.drop("weak").union(materialize(linked_runs(meetings(whole), least_words, least_words).drop("weak"), "whole_chains"))
 
     # The words around both ends of every chain, in both documents, from one reading of the texts.
     asked = linked.select("k", "v", "s", "e").union(linked.select("rk", "rv", "rs", "re")).distinct()
