@@ -22,7 +22,7 @@ from karatflow.llm.shingles import FACTOR, WordHashes, mixed, run_hashes
 from karatflow.sources.store import materialize
 
 RUN = 8
-STRETCH = 16
+STRETCH = 7  # so 14 equal words in a row are sure to hold a seed
 NO_KEY = (1 << 63) - 1  # stands for a null key, after all others
 
 
@@ -176,6 +176,8 @@ def whole_runs(docs: DataFrame, flat: DataFrame, linked: DataFrame, least_words:
 def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50) -> DataFrame:
     """Passages of ``least_words`` words or more that an earlier document holds too, with few words changed.
 
+    Words may be changed anywhere in a passage, as long as it keeps 14 words in a row between changes.
+
     Returns ``key``, ``version`` (a hash of the text), ``start`` and ``end`` in code points, ``n_words`` and
     ``first_key``, the smallest key among the documents that hold a common part of the passage.  That document's
     own copy is not listed, so removing all listed passages keeps one.  Copies of whole documents are passages too.
