@@ -91,8 +91,13 @@ def sketches(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     return docs.select(F.col(key).cast("bigint").alias(key), text).mapInArrow(sketch, "key bigint, node bigint, n bigint, keys array<bigint>, map binary")
 
 
-def candidate_links(sets: DataFrame, percent: int, hot: int) -> DataFrame:
-    """Links (``a``, ``b``) that tie together all sets that share a key and may be similar.
+def tile_pairs(own: str, tiles: str):
+    """The pairs of tiles that hold tile ``own`` of ``tiles``; every two tiles meet in one pair."""
+    return F.explode(F.expr(f"transform(sequence(0, {tiles} - 1), o -> least({own}, o) * {tiles} + greatest({own}, o))"))
+
+
+def candidate_groups(sets: DataFrame, hot: int, tile: int) -> DataFrame:
+    """Sets (``node``, ``n``, ``map``) by ``group``; sets that share a key meet in a group of two tiles at most.
 
     A key that over ``hot`` sets share is left out where at most a quarter of a set's keys are such; sets that
     common text makes up for more keep theirs.  Linked sets share far more than a quarter of their keys.
@@ -101,21 +106,28 @@ def candidate_links(sets: DataFrame, percent: int, hot: int) -> DataFrame:
     shared = keyed.groupBy("k").agg(F.count("*").alias("c")).where("c > 1")
     chosen = (keyed.join(shared, "k").groupBy("node", "held").agg(F.collect_list(F.struct("k", "c")).alias("ks"))
               .select("node", F.expr(f"if(4 * size(filter(ks, x -> x.c > {hot})) <= held, filter(ks, x -> x.c <= {hot}), ks)").alias("ks")))
-    rows = chosen.join(sets.select("node", "n", "map"), "node").select(F.explode("ks.k").alias("k"), "node", "n", "map")
+    keys = chosen.select("node", F.explode("ks").alias("s")).select("node", "s.k", F.ceil(F.col("s.c") / tile).cast("int").alias("tiles"))
+    dealt = keys.withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")).select("node", "k", tile_pairs("own", "tiles").alias("pair"))
+    groups = dealt.groupBy("node").agg(F.collect_list(F.xxhash64("k", "pair")).alias("groups"))
+    return groups.join(sets.select("node", "n", "map"), "node").select(F.explode("groups").alias("group"), "node", "n", "map")
+
+
+def candidate_links(sets: DataFrame, percent: int, hot: int, tile: int) -> DataFrame:
+    """Links (``a``, ``b``) that tie together all sets that share a key and may be similar."""
 
     def compare(batches):
-        for table in whole_groups(batches, "k"):
-            k, nodes, sizes = (table[c].to_numpy() for c in ("k", "node", "n"))
+        for table in whole_groups(batches, "group"):
+            group, nodes, sizes = (table[c].to_numpy() for c in ("group", "node", "n"))
             maps = [np.frombuffer(m, np.uint64) for m in table["map"].to_pylist()]
             edges = set()
-            cuts = [0, *(np.flatnonzero(np.diff(k)) + 1).tolist(), len(k)]
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)]
             for a, b in zip(cuts, cuts[1:]):
                 if b - a > 1:
                     for rows, tile in by_width(maps[a:b]):
                         edges.update((int(nodes[a + rows[i]]), int(nodes[a + rows[j]])) for i, j in spanning(sizes[a + rows], tile, percent))
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return rows.repartition("k").sortWithinPartitions("k").mapInArrow(compare, "a bigint, b bigint")
+    return candidate_groups(sets, hot, tile).repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint")
 
 
 def whole_groups(batches, column: str) -> Iterator[pa.Table]:
@@ -155,7 +167,7 @@ def exact_links(docs: DataFrame, blocks: DataFrame, key: str, text: str, width:
             yield sets.filter(pa.array([node_of(f) == n for f, n in zip(found, batch.column("node").to_pylist())], pa.bool_()))
 
     sets = texts.mapInArrow(hashed, "node bigint, root bigint, tiles int, own int, found binary")
-    paired = sets.select("node", "found", "root", F.explode(F.expr("transform(sequence(0, tiles - 1), o -> least(own, o) * tiles + greatest(own, o))")).alias("pair"))
+    paired = sets.select("node", "found", "root", tile_pairs("own", "tiles").alias("pair"))
 
     def intersect(batches):
         for table in whole_groups(batches, "group"):
@@ -194,7 +206,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     drawn = materialize(sketches(docs, key, text, width), "sketches")
     sets = drawn.where("n > 0").groupBy("node").agg(F.min(F.struct("key", "n", "keys", "map")).alias("s")).select("node", "s.*")
     sets = materialize(sets, "sets")
-    blocks = connected_components(candidate_links(sets, percent, hot))
+    blocks = connected_components(candidate_links(sets, percent, hot, tile))
     members = blocks.join(sets.select("node", "key"), "node")
     roots = connected_components(exact_links(docs, members, key, text, width, percent, tile))
     # Copies of a set far outnumber sets, so the smallest key is found for each set first.
