@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from karatflow.llm import (byte_bpe, near_duplicates, packing, page_text, passages, quality_model, quality_rules,
-                           secret_scan, sharding, vector_index)
+from karatflow.llm import (byte_bpe, contamination, fill_in_middle, near_duplicates, packing, page_text, passages,
+                           quality_model, quality_rules, secret_scan, sharding, vector_index)
 from karatflow.session import ship_package
 
 
@@ -70,3 +70,13 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def pack_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 1024 tokens."""
     return packing.packed_pieces(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged so that a model learns to fill in its middle."""
+    return fill_in_middle.middle_digests(table(spark, folder, "documents"))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, which would spoil its results."""
+    return contamination.contaminated_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
