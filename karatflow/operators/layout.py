@@ -77,8 +77,14 @@ def web_lines(lines: DataFrame, profile: Profile = DEFAULT) -> DataFrame:
     return colops.ensure_columns(df)
 
 
+def sheet_columns(profile: Profile = DEFAULT) -> list[str]:
+    """The layout's column names in order; special remarks are always there, job work numbers never."""
+    names = [c for c in profile.export_layout if c.strip().upper() != "JOBWORKNUMBER"]
+    return names if "SpecialRemarks" in names else [*names, "SpecialRemarks"]
+
+
 def layout_columns(remarks_mode: str = "fixed", profile: Profile = DEFAULT, with_error: bool = False) -> list[Column]:
-    """The sheet's columns, in layout order, from engine columns."""
+    """The sheet's columns, in layout order, from engine columns; a column that no route fills is empty text."""
     special = (F.lit(profile.standard_note) if remarks_mode == "fixed"
                else F.coalesce(F.col("special_remarks_a"), F.lit("")))
     cols = {
@@ -112,7 +118,7 @@ def layout_columns(remarks_mode: str = "fixed", profile: Profile = DEFAULT, with
     }
     cols["Error"] = F.col("error") if with_error else F.lit("")
     # The frame's group key is the layout's Metal column.
-    return [cols[name].alias(name) for name in profile.export_layout if name != "Metal"]
+    return [cols.get(name, F.lit("")).alias(name) for name in sheet_columns(profile) if name != "Metal"]
 
 
 def header_of(frame: DataFrame, profile: Profile = DEFAULT) -> list[str]:
@@ -121,7 +127,7 @@ def header_of(frame: DataFrame, profile: Profile = DEFAULT) -> list[str]:
     The layout's ``Metal`` column is the group key ``metal`` (Spark column names
     ignore case, so the frame carries it once).
     """
-    return [c for c in profile.export_layout if c in frame.columns or c == "Metal"]
+    return [c for c in sheet_columns(profile) if c in frame.columns or c == "Metal"]
 
 
 def header_column(name: str) -> Column:

@@ -28,7 +28,7 @@ ORDER_KEY = ("batch_id", "wo_srl")
 WEIGHT = "decimal(18,4)"
 # Wide enough to read any typed weight exactly before the sum is rounded.
 READ_WEIGHT = "decimal(30,10)"
-MOST_READ = 10 ** 9
+MOST_READ = 10 ** 14  # the first number that WEIGHT cannot hold
 
 
 def distinct_positions(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def trim_footer(lines: DataFrame, profile: Profile = DEFAULT, columns: list[str]
 def read_weight(text: Column) -> Column:
     """A typed weight or count as a decimal; unreadable text (NA, '-', '0.12.5', '') is null.
 
-    So are numbers that no total can hold, such as a barcode typed as a weight.
+    So are numbers that a total's type cannot hold.
     """
     from karatflow.functions.karat import strip_space
 
@@ -131,16 +131,6 @@ def first_line_per_order(trimmed: DataFrame) -> DataFrame:
     return first.select(*ORDER_KEY, "_first.*", "lines")
 
 
-def attach_stone_totals(first_lines: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add diamond totals to each work order's first line; 0 where it has none."""
-    t = totals.select(*ORDER_KEY, "dia_wt", "diamond_pieces")
-    joined = first_lines.join(t, list(ORDER_KEY), "left")
-    return joined.withColumns({
-        "dia_wt": F.coalesce(F.col("dia_wt"), F.lit(0).cast(WEIGHT)),
-        "diamond_pieces": F.coalesce(F.col("diamond_pieces"), F.lit(0).cast(WEIGHT)),
-    })
-
-
 ROLLUP_COLUMNS = ["item_id", "ext_item_id", "article_code", "sub_product_code"]
 
 

@@ -110,8 +110,10 @@ def write_order_groups(spark: SparkSession, folder: str, out: str | None = None,
     """
     path = out or store.scratch_path(spark, "order_groups")
     rows = layout.export_frame(export_lines(spark, folder, profile), profile=profile)
-    sinks.write_groups_dataset(store.materialize(rows, "export_rows"), path)
-    return sinks.read_groups_manifest(spark, path)
+    rows = store.materialize(rows, "export_rows")
+    sinks.write_groups_dataset(rows, path)
+    # The same rows in one table: the dataset has a folder for every group, which are slow to list and read.
+    return sinks.groups_manifest(rows)
 
 
 def distinct_metals(spark: SparkSession, folder: str, profile: Profile = DEFAULT) -> DataFrame:
@@ -191,19 +193,25 @@ def export_workbooks(spark: SparkSession, folder: str, out: str | None = None, r
     return sheets.select("batch_id", "sheet_no", "sheet_name", "metal", "grade_code", "row_count")
 
 
-def groups_to_json(spark: SparkSession, folder: str, run_date: str = RUN_DATE, profile: Profile = DEFAULT) -> DataFrame:
-    """Each exported sheet as JSON arrays of its records (nulls included), keyed by sheet name.
+def groups_to_json(spark: SparkSession, folder: str, run_date: str = RUN_DATE, profile: Profile = DEFAULT,
+                   array_rows: int = JSON_ROWS) -> DataFrame:
+    """Each exported sheet as a JSON array of its records in sheet order (nulls included), keyed by sheet name.
 
-    A large sheet is several arrays, told apart by ``part_no`` (from 1); each holds the
-    records of ``JSON_ROWS`` row numbers of one file at most, so no group makes one huge value.
+    Only a sheet of more than ``array_rows`` records is several arrays, told apart by ``part_no`` (from 1).  Each of
+    them holds fewer than twice as many, so no group makes one huge value.
     """
-    rows = layout.export_frame(export_lines(spark, folder, profile), profile=profile)
-    sheets = kept_sheets(rows, run_date, profile)
-    rec = F.struct(*[layout.header_column(c).alias(c) for c in layout.header_of(rows, profile)])
-    joined = rows.join(sheets.select(*export.GROUP, "sheet_no", "sheet_name"), export.GROUP)
-    arrays = joined.groupBy("batch_id", "sheet_no", "sheet_name", "file_no", F.floor(F.col("row_no") / JSON_ROWS).alias("_run")).agg(
-        F.sort_array(F.collect_list(F.struct("file_no", "row_no", rec.alias("r")))).alias("_rows"))
-    part = F.row_number().over(Window.partitionBy("batch_id", "sheet_no").orderBy("file_no", "_run"))
-    return arrays.select("batch_id", "sheet_no", "sheet_name", part.alias("part_no"),
+    rows = store.materialize(layout.export_frame(export_lines(spark, folder, profile), profile=profile), "export_rows")
+    sheets = kept_sheets(rows, run_date, profile).select(*export.GROUP, "sheet_no", "sheet_name")
+    # Runs of row numbers are counted, and parts are cut between runs, by how many records come before.
+    run = [*export.GROUP, "file_no", "run"]
+    numbered = rows.withColumn("run", F.floor(F.col("row_no") / array_rows))
+    earlier = Window.partitionBy(*export.GROUP).orderBy("file_no", "run").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    parts = numbered.groupBy(*run).agg(F.count("*").alias("n")).select(*run, (F.floor(before / array_rows) + 1).cast("int").alias("part_no"))
+    record = F.struct(*[layout.header_column(c).alias(c) for c in layout.header_of(rows, profile)])
+    joined = numbered.join(parts, run).join(sheets, export.GROUP)
+    arrays = joined.groupBy("batch_id", "sheet_no", "sheet_name", "part_no").agg(
+        F.sort_array(F.collect_list(F.struct("file_no", "row_no", record.alias("r")))).alias("_rows"))
+    return arrays.select("batch_id", "sheet_no", "sheet_name", "part_no",
                          F.to_json(F.transform("_rows", lambda x: x["r"]), {"ignoreNullFields": "false"})
                          .alias("records_json"))

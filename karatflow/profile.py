@@ -177,13 +177,22 @@ EXPORT_LAYOUT = (
     "Article code", "Sub Product Code", "Error",
 )
 
+# A second order sheet's columns, in order, for makers that take orders in this form.
+VENDOR_ORDER_LAYOUT = (
+    "Customer", "OrderType", "MakeType", "OrderDate", "DelDate", "MfgDate", "DiaReqDate", "OrderBy",
+    "OrderRemarks", "BatchNo", "ProdCode", "LineId", "CatelogNo/Style No", "MetalShape", "Purity",
+    "METALCOLOR", "Qty", "ItemSize", "Stamping", "CertName", "Remarks", "DMetalGroup", "DMetalShape",
+    "PLATING", "MinWt", "MaxWt", "DesignProductionInstruction", "CustomerProductionInstruction",
+    "OrderNumber", "ReqNo", "VendorSite", "TitanCollection", "TitanJobworkNo", "TitanDVRNO",
+    "TitanOfflineNo", "TitanTOCOrderType",
+)
+
 # Standard diamond-weight note written to the remark columns.
 STANDARD_NOTE = "MAINTAIN DIA.WT- 0.03 CTS,DIA TOL (+ - 3%),"
 
 # Stone code of a certified diamond line.
 CERTIFIED_STONE = "DRD-IGI"
 
-# Day-first date formats accepted for delivery dates (Spark datetime patterns).
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Export jobs against SQL statements; dataset and workbook round trips."""
 
 import dataclasses
+import json
 import os
 import tempfile
 
@@ -8,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
+from karatflow.operators import layout
+from karatflow.operators.export import GROUP
 from karatflow.plans import export, pipelines
-from karatflow.profile import DEFAULT, EXPORT_LAYOUT
+from karatflow.profile import DEFAULT, EXPORT_LAYOUT, VENDOR_ORDER_LAYOUT
 from karatflow.sources import sinks, workbooks
 
 CASES = [
@@ -31,7 +34,7 @@ def test_write_order_groups_round_trip(spark, folder, duck):
     out = tempfile.mkdtemp(prefix="kf-groups-")
     manifest = export.write_order_groups(spark, folder, os.path.join(out, "groups"))
     assert_same(manifest, duck, export.WRITE_ORDER_GROUPS_SQL)
-    assert_same(sinks.read_groups_manifest(spark, os.path.join(out, "groups")), duck, export.WRITE_ORDER_GROUPS_SQL)
+    assert_same(sinks.groups_manifest(spark.read.parquet(os.path.join(out, "groups"))).withColumn("merged", F.col("merged").cast("int")), duck, export.WRITE_ORDER_GROUPS_SQL)
     back = spark.read.parquet(os.path.join(out, "groups"))
     assert back.filter(F.col("metal") == "").count() == back.filter(F.col("metal_dir") == "_none_").count()
 
@@ -56,8 +59,37 @@ def test_export_workbooks_round_trip(spark, folder, duck):
 
 
 def test_groups_to_json(spark, folder):
-    js = export.groups_to_json(spark, folder).first()
-    assert js.records_json.startswith("[{") and '"StyleCode"' in js.records_json
+    rows = layout.export_frame(export.export_lines(spark, folder)).join(
+        export.kept_sheets(layout.export_frame(export.export_lines(spark, folder))).select(*GROUP, "sheet_no"), GROUP)
+    want = {}
+    for r in rows.orderBy("file_no", "row_no").collect():
+        want.setdefault((r.batch_id, r.sheet_no), []).append({c: r["metal" if c == "Metal" else c] for c in EXPORT_LAYOUT})
+    arrays = export.groups_to_json(spark, folder).collect()
+    assert {r.part_no for r in arrays} == {1} and len(arrays) == len(want)
+    assert {(r.batch_id, r.sheet_no): json.loads(r.records_json) for r in arrays} == want
+    # Large sheets are cut into parts that follow each other.
+    parts, joined = export.groups_to_json(spark, folder, array_rows=20).orderBy("part_no").collect(), {}
+    for r in parts:
+        own = json.loads(r.records_json)
+        assert len(own) < 40 and r.part_no == 1 + (r.part_no > 1) * len([p for p in parts if (p.batch_id, p.sheet_no) == (r.batch_id, r.sheet_no) and p.part_no < r.part_no])
+        joined.setdefault((r.batch_id, r.sheet_no), []).extend(own)
+    assert joined == want and len(parts) > len(want)
+
+
+def test_a_second_layout_has_empty_text_where_nothing_fills_it(spark):
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    profile = dataclasses.replace(DEFAULT, export_layout=(*VENDOR_ORDER_LAYOUT, " JobworkNumber "))
+    first = {(r.batch_id, r.file_no, r.row_no): r for r in pipelines.project_export_layout(spark, small).collect()}
+    frame = pipelines.project_export_layout(spark, small, profile=profile)
+    assert layout.header_of(frame, profile) == [*VENDOR_ORDER_LAYOUT, "SpecialRemarks"] and len(VENDOR_ORDER_LAYOUT) == 36
+    filled = ["MakeType", "ItemSize", "DesignProductionInstruction", "CustomerProductionInstruction", "SpecialRemarks"]
+    for r in frame.collect():
+        assert all(r[c] == first[r.batch_id, r.file_no, r.row_no][c] for c in filled)
+        assert {r[c] for c in VENDOR_ORDER_LAYOUT if c not in filled} == {""}
+    out = os.path.join(tempfile.mkdtemp(prefix="kf-vendor-"), "books")
+    sheet = export.export_workbooks(spark, small, out, profile=profile).first()
+    with open(os.path.join(out, f"{sheet.batch_id}.xlsx"), "rb") as f:
+        assert next(iter(workbooks.read_workbook(f.read())))[3] == [*VENDOR_ORDER_LAYOUT, "SpecialRemarks"]
 
 
 def test_groups_over_the_sheet_limit_are_reported(spark, folder, duck):

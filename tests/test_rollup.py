@@ -72,6 +72,16 @@ def test_hand_built_rollup(spark):
     assert [(r["wo_srl"], r["later_code"]) for r in missing] == [("2", True)]
 
 
+def test_every_weight_that_a_total_can_hold_is_summed(spark):
+    # Made-up weights: large ones, one that no total can hold, and text.
+    weights = {"1": ["5000000000", "0.25"], "2": ["1000000000"], "3": ["99999999999999.9999"], "4": ["100000000000000", "2"], "5": ["1e3x"]}
+    rows = [_line(n * 10 + i, wo, stone="DRD-IGI", wt=wt, pcs=wt) for n, (wo, own) in enumerate(weights.items()) for i, wt in enumerate(own)]
+    df = spark.createDataFrame(rows + [_line(n, "x") for n in range(90, 94)], SCHEMAS["order_lines"])
+    want = {"1": "5000000000.2500", "2": "1000000000.0000", "3": "99999999999999.9999", "4": "2.0000", "5": "0.0000"}
+    for found in (ops.roll_up_work_orders(df), ops.stone_totals(ops.trim_footer(df))):
+        assert {r.wo_srl: (str(r.dia_wt), str(r.diamond_pieces)) for r in found.collect()} == {k: (v, v) for k, v in want.items()}
+
+
 def test_upsert_replaces_only_touched_books(spark, folder):
     import os
     import tempfile
