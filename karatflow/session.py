@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,30 +67,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would), once per application.
 
-    The package is zipped into the session's checkpoint folder and added with
-    ``addPyFile``; where it is already installed on the workers this is harmless.
-    A checkpoint folder on a remote store is left alone: there the package is
-    expected to be installed on the workers or passed with ``--py-files``.
+    The package is zipped into a temporary folder of this machine, from which Spark hands it to the workers.  The
+    folder is removed when this process ends.  Where the package is already installed this is harmless.
     """
-    import os
-    import uuid
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    folder = ensure_checkpoint_dir(spark)
-    if "://" in folder and not folder.startswith("file:"):
-        return
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    target = os.path.join(local, f"karatflow-{uuid.uuid4().hex[:12]}.zip")
+    folder = tempfile.TemporaryDirectory(prefix="karatflow-package-")
+    target = os.path.join(folder.name, f"karatflow-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for root, _, files in os.walk(package_dir):
             for name in files:
@@ -96,4 +89,4 @@ def ship_package(spark: SparkSession) -> None:
                     path = os.path.join(root, name)
                     z.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
-    _SHIPPED.add(app)
+    _SHIPPED[app] = folder

@@ -2,7 +2,8 @@
 
 Nothing is ever overwritten.  Replacing books appends their new rows as a version and then appends the version's
 number for each of those books to a log.  Readers take the rows of each book's latest logged version, so a job
-that stops half-way leaves the table as it was, and a book without rows in its latest version is empty.
+that stops half-way leaves the table as it was, and a book without rows in its latest version is empty.  Now and then
+all books are written again as one version, so readers open a bounded number of folders.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 64
+MERGED_EVERY = 50  # versions
 _MADE: list[str] = []
 
 
@@ -33,21 +35,34 @@ def qualified(spark: SparkSession, path: str) -> str:
     return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
 
 
-def replace_groups(spark: SparkSession, rows: DataFrame, groups: DataFrame, path: str, key: str = "batch_id") -> None:
+def replace_groups(spark: SparkSession, rows: DataFrame, groups: DataFrame, path: str, key: str = "batch_id",
+                   merged_every: int = MERGED_EVERY) -> None:
     """Let ``rows`` be all that the table at ``path`` holds of the ``groups`` (values of ``key``); others are kept.
 
-    Running again with the same input gives the same table.
+    Running again with the same input gives the same table.  After every ``merged_every`` versions, the latest rows
+    of all groups are written once more as one version.  Folders of versions that no group needs any more are not
+    read again; they are left for the storage's own clean-up, as running queries may still read them.
     """
-    log, version = os.path.join(path, "log"), f"v{uuid.uuid4().hex}"
-    last = spark.read.parquet(log).agg(F.max("number")).first()[0] if exists(spark, log) else 0
+    log = os.path.join(path, "log")
+    number = 1 + (spark.read.parquet(log).agg(F.max("number")).first()[0] if exists(spark, log) else 0)
+    _add_version(rows, groups, path, key, number)
+    if number % merged_every == 0:
+        _add_version(read_groups(spark, path, key), spark.read.parquet(log), path, key, number + 1)
+
+
+def _add_version(rows: DataFrame, groups: DataFrame, path: str, key: str, number: int) -> None:
+    version = f"v{uuid.uuid4().hex}"
     rows.write.parquet(os.path.join(path, "rows", f"version={version}"))
-    groups.select(key).distinct().select(key, F.lit(last + 1).cast("bigint").alias("number"), F.lit(version).alias("version")).write.mode("append").parquet(log)
+    logged = groups.select(key).distinct().select(key, F.lit(number).cast("bigint").alias("number"), F.lit(version).alias("version"))
+    logged.write.mode("append").parquet(os.path.join(path, "log"))
 
 
 def read_groups(spark: SparkSession, path: str, key: str = "batch_id") -> DataFrame:
     """The latest rows of every group in a table that :func:`replace_groups` keeps."""
     latest = spark.read.parquet(os.path.join(path, "log")).groupBy(key).agg(F.max_by("version", "number").alias("version"))
-    return spark.read.parquet(os.path.join(path, "rows")).join(latest, [key, "version"]).drop("version")
+    rows = os.path.join(path, "rows")
+    live = [os.path.join(rows, f"version={r['version']}") for r in latest.select("version").distinct().collect()]  # bounded by merging
+    return spark.read.option("basePath", rows).parquet(*live).join(latest, [key, "version"]).drop("version")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

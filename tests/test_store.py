@@ -23,6 +23,35 @@ def test_withdrawn_group_is_emptied_and_stopped_run_changes_nothing(spark):
     assert [tuple(r) for r in store.read_groups(spark, path).collect()] == [(2, "b")]
 
 
+def test_versions_are_merged_and_readers_open_only_live_ones(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="kf-merge-"), "t")
+    for n in range(7):
+        rows = spark.createDataFrame([(n % 3, n), (10 + n, n)], "batch_id bigint, n int")
+        store.replace_groups(spark, rows, rows, path, merged_every=3)
+    want = {(4 % 3, 4), (5 % 3, 5), (6 % 3, 6), *((10 + n, n) for n in range(7))}
+    found = store.read_groups(spark, path)
+    assert {tuple(r) for r in found.collect()} == want and found.count() == len(want)
+    assert len({os.path.dirname(f) for f in found.inputFiles() if "version=" in f}) <= 3
+    assert len(os.listdir(os.path.join(path, "rows"))) > 7
+
+
+def test_the_package_is_shipped_wherever_the_checkpoint_folder_is(spark):
+    from karatflow import session
+
+    session._SHIPPED.clear()
+    session.ship_package(spark)
+    (folder,) = session._SHIPPED.values()
+    assert [f.startswith("karatflow-") and f.endswith(".zip") for f in os.listdir(folder.name)] == [True]
+
+    def look(batches):
+        import sys
+
+        for batch in batches:
+            yield batch.assign(found=any("karatflow-" in p and p.endswith(".zip") for p in sys.path))[["found"]]
+
+    assert spark.range(4).repartition(2).mapInPandas(look, "found boolean").where("found").count() == 4
+
+
 def test_intake_counts_positions_whose_counts_were_not_written(spark):
     work = tempfile.mkdtemp(prefix="kf-intake-")
     batch = spark.sql("select 1L batch_id, 1 file_no, id row_no, timestamp'2025-01-02 03:04:05' received_at from range(1, 4)")
