@@ -18,27 +18,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from karatflow.llm.near_duplicates import whole_groups
-from karatflow.llm.shingles import FACTOR, WordHashes, mixed, run_hashes
+from karatflow.llm.shingles import FACTOR, mixed, run_hashes
+from karatflow.llm.word_hashes import SPACED, Words, listed, text_portions
 from karatflow.sources.store import materialize
 
 RUN = 8
-STRETCH = 7  # so 14 equal words in a row are sure to hold a seed
+STRETCH = 7  # at most RUN; so 14 equal words in a row are sure to hold a seed
 NO_KEY = (1 << 63) - 1  # stands for a null key, after all others
 
 
-def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and positions of the smallest run in each stretch; texts of fewer words than a run have none.
+def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the smallest run in each stretch; texts of fewer words than a run have none.
 
     Where text repeats itself at once, equal runs are told apart by their count, so that they match in order.
     """
-    if len(words) < RUN:
+    if len(words.hashes) < RUN:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    found = run_hashes(words, RUN)
-    stretch = min(STRETCH, len(found))
-    view = np.lib.stride_tricks.sliding_window_view(found, stretch)
-    at = np.unique(view.argmin(axis=1) + np.arange(len(view)))
+    last = words.text[RUN - 1 :]
+    text = words.text[: len(last)]
+    whole = text == last  # runs that lie in one text
+    none = np.full(STRETCH - 1, 2 ** 64 - 1, np.uint64)
+    found = np.concatenate([np.where(whole, run_hashes(words.hashes, RUN), none[0]), none])
+    smallest = np.lib.stride_tricks.sliding_window_view(found, STRETCH).argmin(axis=1) + np.arange(len(last))
+    # A stretch lies in one text too; a text of fewer runs is one stretch.
+    inside = np.concatenate([last[STRETCH - 1 :], np.full(min(STRETCH - 1, len(last)), -1)]) == text
+    begins = np.concatenate([[True], text[1:] != text[:-1]])
+    at = np.unique(smallest[whole & (inside | begins)])
     order = np.lexsort((at, found[at]))
-    same = (np.diff(found[at][order]) == 0) & (np.diff(at[order]) <= RUN + STRETCH)
+    same = (np.diff(found[at][order]) == 0) & (np.diff(at[order]) <= RUN + STRETCH) & (np.diff(words.text[at][order]) == 0)
     place = np.arange(len(at))
     count = np.empty(len(at), dtype=np.uint64)
     count[order] = place - np.maximum.accumulate(np.where(np.concatenate([[True], ~same]), place, 0))
@@ -99,31 +106,26 @@ def chains(at: np.ndarray, ref: np.ndarray, run: int = RUN, gap_cost: float = 1.
     return [(start[i][0], p[1], start[i][1], p[3]) for i, p in enumerate(pieces) if i not in continued]
 
 
-def aligned(own: list[int], other: list[int], least: int = -4) -> int:
-    """How many words beyond its end a chain goes on: +1 for an equal word, -2 for another, until the sum falls."""
-    total = best = reach = 0
-    for n, (a, b) in enumerate(zip(own, other), 1):
-        total += 1 if a == b else -2
-        if total > best:
-            best, reach = total, n
-        elif total - best < least:
-            break
-    return reach
+def aligned(own: np.ndarray, other: np.ndarray, least: int = -4) -> np.ndarray:
+    """How many words beyond its end each chain goes on: +1 for an equal word, -2 for another, until the sum falls.
 
-
-def word_limits(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of a text's words in code points."""
-    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    inside = np.concatenate([[False], ~((code == 32) | ((code >= 9) & (code <= 13))), [False]])
-    change = np.flatnonzero(inside[1:] != inside[:-1])
-    return change[::2], change[1::2]
+    Row by row, the words that follow the end in both documents; 0 stands for no word.
+    """
+    total = np.cumsum(np.where((own == other) & (own != 0), 1, -2), axis=1)
+    best = np.maximum(np.maximum.accumulate(total, axis=1), 0)
+    total[np.logical_or.accumulate(total - best < least, axis=1)] = -1
+    reach = total.argmax(axis=1)
+    return np.where(total[np.arange(len(total)), reach] > 0, reach + 1, 0)
 
 
 def meetings(runs: DataFrame) -> DataFrame:
-    """Runs (``h``, ``k``, ``v``, ``p``) that an earlier document holds too, with its ``rk``, ``rv`` and ``rp``."""
-    first = runs.groupBy("h").agg(F.min(F.struct("k", "v", "p")).alias("first"), F.max(F.struct("k", "v")).alias("last"))
-    first = first.where("first.k != last.k or first.v != last.v").select("h", F.col("first.k").alias("rk"), F.col("first.v").alias("rv"), F.col("first.p").alias("rp"))
-    return runs.join(first, "h").where("k != rk or v != rv").select(F.xxhash64("k", "v", "rk", "rv").alias("g"), "h", "k", "v", "rk", "rv", "p", "rp")
+    """Runs (``h``, ``k``, ``v``, ``p``) that an earlier document holds too, with its ``rk``, ``rv`` and ``rp``.
+
+    The runs are shuffled once.  A run that very many documents hold streams through its task in order.
+    """
+    order = Window.partitionBy("h").orderBy("k", "v", "p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met = runs.withColumn("r", F.first(F.struct("k", "v", "p")).over(order)).where("k != r.k or v != r.v")
+    return met.select(F.xxhash64("k", "v", "r.k", "r.v").alias("g"), "h", "k", "v", F.col("r.k").alias("rk"), F.col("r.v").alias("rv"), "p", F.col("r.p").alias("rp"))
 
 
 def linked_runs(met: DataFrame, run: int, least_words: int) -> DataFrame:
@@ -160,15 +162,19 @@ def whole_runs(docs: DataFrame, flat: DataFrame, linked: DataFrame, least_words:
     asked = flat.join(wide.select(F.explode("weak").alias("h")).distinct(), "h", "left_semi").groupBy("k", "v").agg(F.collect_set("p").alias("asked"))
 
     def cut(batches):
-        hashes = WordHashes()
         for batch in batches:
-            for k, v, t, at in zip(*(batch.column(c).to_pylist() for c in ("k", "v", "text", "asked"))):
-                words = hashes(t)
-                if len(words) >= least_words:
-                    near = np.unique(np.array(at)[:, None] - np.arange(least_words - RUN + 1))
-                    near = near[(near >= 0) & (near <= len(words) - least_words)]
-                    yield pa.RecordBatch.from_arrays([pa.array(run_hashes(words, least_words)[near].view(np.int64)), pa.array([k] * len(near), pa.int64()),
-                                                      pa.array([v] * len(near), pa.int32()), pa.array(near, pa.int32())], names=["h", "k", "v", "p"])
+            for first, portion in text_portions(batch.column("text")):
+                words, rows = Words(portion, SPACED), batch.slice(first, len(portion))
+                if len(words.hashes) < least_words:
+                    continue
+                asked = rows.column("asked")
+                at = asked.flatten().to_numpy() + np.repeat(words.first, asked.value_lengths().to_numpy())
+                near = np.unique(at[:, None] - np.arange(least_words - RUN + 1))
+                near = near[(near >= 0) & (near <= len(words.hashes) - least_words)]
+                near = near[words.text[near] == words.text[near + least_words - 1]]
+                text = words.text[near]
+                yield pa.RecordBatch.from_arrays([pa.array(run_hashes(words.hashes, least_words)[near].view(np.int64)), rows.column("k").take(pa.array(text)),
+                                                  rows.column("v").take(pa.array(text)), pa.array(near - words.first[text], pa.int32())], names=["h", "k", "v", "p"])
 
     return docs.join(asked, ["k", "v"]).mapInArrow(cut, "h bigint, k bigint, v int, p int")
 
@@ -187,11 +193,13 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     name = lambda d: d.select(F.coalesce(F.col(key).cast("bigint"), F.lit(NO_KEY)).alias("k"), F.hash(text).alias("v"), F.col(text).alias("text"))
 
     def sow(batches):
-        hashes = WordHashes()
         for batch in batches:
-            found = [seeds(hashes(t)) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("k"), batch.column("v"), pa.array([h.view(np.int64) for h, _ in found], pa.list_(pa.int64())),
-                                              pa.array([p.astype(np.int32) for _, p in found], pa.list_(pa.int32()))], names=["k", "v", "h", "p"])
+            for first, portion in text_portions(batch.column("text")):
+                words, rows = Words(portion, SPACED), batch.slice(first, len(portion))
+                found, at = seeds(words)
+                text = words.text[at]
+                yield pa.RecordBatch.from_arrays([rows.column("k"), rows.column("v"), listed(found.view(np.int64), text, len(portion)),
+                                                  listed((at - words.first[text]).astype(np.int32), text, len(portion))], names=["k", "v", "h", "p"])
 
     sown = materialize(name(docs).mapInArrow(sow, "k bigint, v int, h array<bigint>, p array<int>"), "seeds")
     flat = sown.select("k", "v", F.explode(F.arrays_zip("h", "p")).alias("s")).select("k", "v", "s.h", "s.p")
@@ -204,35 +212,40 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     asked = asked.groupBy("k", "v").agg(F.collect_list(F.struct("s", "e")).alias("asked"))
 
     def look(batches):
-        hashes = WordHashes()
-        names = ["k", "v", "s", "e", "before", "after", "starts", "ends"]
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 2]
+        ahead = np.arange(least_words + 1)
+        packed = lambda rows: pa.array(list(map(bytes, rows)), pa.binary())
         for batch in batches:
-            for k, v, t, spans in zip(*(batch.column(c).to_pylist() for c in ("k", "v", "text", "asked"))):
-                words, (starts, ends) = hashes(t).view(np.int64), word_limits(t)
-                out = []
-                for x in spans:
-                    s, e = x["s"], x["e"]
-                    low = max(0, s - least_words)
-                    out.append((k, v, s, e, words[low:s][::-1], words[e : e + least_words], starts[low : s + 1][::-1].astype(np.int32), ends[e - 1 : e + least_words].astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
+            for first, portion in text_portions(batch.column("text")):
+                words, rows = Words(portion, SPACED), batch.slice(first, len(portion))
+                asked = rows.column("asked")
+                text, own = np.repeat(np.arange(len(portion)), asked.value_lengths().to_numpy()), asked.flatten()
+                begin, end = words.first[text][:, None], np.append(words.first, len(words.hashes))[text + 1][:, None]
+                back = own.field("s").to_numpy()[:, None] + begin - ahead  # the chain's first word and those before it
+                on = own.field("e").to_numpy()[:, None] + begin - 1 + ahead
+                short = np.append(np.maximum(words.hashes >> np.uint64(32), 1), 0).astype(np.uint32)
+                place = words.places()
+                chars = lambda limits: packed((place[limits] - place[words.offsets[text]][:, None]).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("k").take(pa.array(text)), rows.column("v").take(pa.array(text)), own.field("s"), own.field("e"),
+                     packed(short[np.where(back >= begin, back, -1)[:, 1:]]), packed(short[np.where(on < end, on, -1)[:, 1:]]),
+                     chars(words.starts[np.maximum(back, begin)]), chars(words.ends[np.minimum(on, end - 1)])],
+                    names=["k", "v", "s", "e", "before", "after", "starts", "ends"])
 
     # Repeated rows ask for the same words, so their answers are reduced to one.
     seen = (name(docs).join(asked, ["k", "v"]).mapInArrow(
-        look, "k bigint, v int, s int, e int, before array<bigint>, after array<bigint>, starts array<int>, ends array<int>"))
+        look, "k bigint, v int, s int, e int, before binary, after binary, starts binary, ends binary"))
     seen = materialize(seen, "surroundings").dropDuplicates(["k", "v", "s", "e"])
     other = seen.select(F.col("k").alias("rk"), F.col("v").alias("rv"), F.col("s").alias("rs"), F.col("e").alias("re"), F.col("before").alias("r_before"), F.col("after").alias("r_after"))
 
     def align(batches):
         for batch in batches:
-            out = []
-            for r in batch.to_pylist():
-                left, right = aligned(r["before"], r["r_before"]), aligned(r["after"], r["r_after"])
-                if r["e"] - r["s"] + left + right >= least_words:
-                    out.append((r["k"], r["v"], r["s"] - left, r["e"] + right, r["starts"][left], r["ends"][right], r["rk"]))
-            types = [pa.int64(), pa.int32(), *[pa.int64()] * 5]
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=["k", "v", "first_word", "last_word", "start", "end", "rk"])
+            if len(batch):
+                table = lambda column, kind: np.frombuffer(b"".join(batch.column(column).to_pylist()), kind).reshape(len(batch), -1)
+                left, right = (aligned(table(c, np.uint32), table(f"r_{c}", np.uint32)) for c in ("before", "after"))
+                s, e, row = batch.column("s").to_numpy() - left, batch.column("e").to_numpy() + right, np.arange(len(batch))
+                limits = s, e, table("starts", np.int32)[row, left], table("ends", np.int32)[row, right]
+                yield pa.RecordBatch.from_arrays([batch.column("k"), batch.column("v"), *(pa.array(x, pa.int64()) for x in limits), batch.column("rk")],
+                                                 names=["k", "v", "first_word", "last_word", "start", "end", "rk"]).filter(pa.array(e - s >= least_words))
 
     found = (linked.join(seen, ["k", "v", "s", "e"]).join(other, ["rk", "rv", "rs", "re"])
              .mapInArrow(align, "k bigint, v int, first_word bigint, last_word bigint, start bigint, end bigint, rk bigint"))

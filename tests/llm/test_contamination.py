@@ -60,3 +60,5 @@ def test_word_hashes_tell_words_apart_wherever_they_stand():
     assert words.hashes[0] == words.hashes[2] == words.hashes[5] and len(np.unique(words.hashes)) == 5
     assert words.join(0, 3) == "ab é ab"
     assert [start for start, _ in text_portions(texts, size=4)] == [0, 1, 3, 4, 5]
+    near = [f"{'long' * n}{i}x{'s' * (20 - n)}" for n in range(1, 20) for i in range(1000)] + ["z" * (len(POWERS) + n) + "a" for n in range(9)]
+    assert len(np.unique(Words(next(text_portions(pa.array([" ".join(near)]), 1 << 30))[1], contamination.LETTERS).hashes)) == len(near)
