@@ -201,10 +201,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
 
     A document's set holds its distinct runs of ``width`` words, A-Z as lower case; a shorter text is one run.
     Two documents are linked when their sets' intersection is at least ``percent`` percent of their union.
-    Null and empty texts have no set and are linked with nothing.  Repeated rows are documents of their own.
+    Null and empty texts have no set and are linked with nothing.  Repeated rows are documents of their own.  A
+    document with a null key links others and gets their component; the component is null only where all keys are.
+    An empty table gives an empty result; other columns are ignored.
     """
     drawn = materialize(sketches(docs, key, text, width), "sketches")
-    sets = drawn.where("n > 0").groupBy("node").agg(F.min(F.struct("key", "n", "keys", "map")).alias("s")).select("node", "s.*")
+    # A document without a key names a set only where no other one holds it.
+    named = F.min(F.struct(F.col("key").isNull(), "key", "n", "keys", "map"))
+    sets = drawn.where("n > 0").groupBy("node").agg(named.alias("s")).select("node", "s.key", "s.n", "s.keys", "s.map")
     sets = materialize(sets, "sets")
     blocks = connected_components(candidate_links(sets, percent, hot, tile))
     members = blocks.join(sets.select("node", "key"), "node")
