@@ -62,7 +62,7 @@ def read_groups(spark: SparkSession, path: str, key: str = "batch_id") -> DataFr
     latest = spark.read.parquet(os.path.join(path, "log")).groupBy(key).agg(F.max_by("version", "number").alias("version"))
     rows = os.path.join(path, "rows")
     live = [os.path.join(rows, f"version={r['version']}") for r in latest.select("version").distinct().collect()]  # bounded by merging
-    return spark.read.option("basePath", rows).parquet(*live).join(latest, [key, "version"]).drop("version")
+    return spark.read.option("basePath", rows).parquet(*(live or [rows])).join(latest, [key, "version"]).drop("version")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
