@@ -130,15 +130,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                   training_rows: int = 50_000) -> DataFrame:
     """``key`` and ``score`` (0 to 1, higher: label 1 likelier) of every document, learned from labelled ones.
 
-    ``labels`` has ``key`` and ``label``.  The model is fitted on at most ``training_rows`` labelled documents,
-    those with the smallest hashes of their keys, and scores all documents.  Null and empty texts are scored by
+    ``labels`` has ``key`` and ``label``.  The model is fitted on about ``training_rows`` labelled documents at most,
+    chosen by a hash of their keys, and scores all documents.  Null and empty texts are scored by
     their counts of zero; without any labels every score is 0.5.  Repeated rows get equal scores.
     """
     inputs = [F.expr(e).cast("double").alias(n) for n, e in MEASURES.items()]
     measured = materialize(measure(docs.select(key, F.col(text).alias("text"))).select(key, *inputs), "measures")
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).cast("double").alias("_label"))
-    rows = (measured.join(known, key).orderBy(F.xxhash64(key), key, "_label").limit(training_rows)
-            .select(*MEASURES, "_label").toPandas().to_numpy(dtype=float))
+    labelled = measured.join(known, key)
+    # Each task sends its share of the sample alone.
+    share = min(1.0, training_rows / max(1, labelled.count()))
+    chosen = labelled.where(F.pmod(F.xxhash64(key), F.lit(1 << 32)) < int(share * (1 << 32)))
+    rows = chosen.select(*MEASURES, "_label", key).toPandas().sort_values([key, "_label", *MEASURES]).drop(columns=key).to_numpy(dtype=float)
     model = fit(rows[:, :-1], rows[:, -1])
 
     @F.pandas_udf("double")

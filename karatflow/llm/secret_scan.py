@@ -23,6 +23,7 @@ KINDS = (*(kind for kind, *_ in PATTERNS), "random")
 # Strings that the models judge: long runs of key characters with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
 CODES = 128
+PORTION = 200
 
 
 def spans_of(text: str, pattern: str, kind: int, keep: str) -> Column:
@@ -32,18 +33,24 @@ def spans_of(text: str, pattern: str, kind: int, keep: str) -> Column:
     condition on ``match``; matches that fail it still take their place.
     """
     quoted = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    none = "cast(array() as array<struct<start: int, kind: int, end: int>>)"
+    # Matches are taken in portions, so that a text of many matches does not copy all spans for each new one.
     return F.expr(f"""
-        if(not coalesce({text} rlike {quoted}, false), cast(array() as array<struct<start: int, kind: int, end: int>>),
+        if(not coalesce({text} rlike {quoted}, false), {none},
            aggregate(
-             zip_with(split({text}, {quoted}), regexp_extract_all({text}, {quoted}, 0), (gap, match) -> struct(gap, match)),
-             struct(0 as at, cast(array() as array<struct<start: int, kind: int, end: int>>) as found),
-             (a, x) -> struct(
-               a.at + length(x.gap) + coalesce(length(x.match), 0) as at,
-               if(coalesce({keep.replace('match', 'x.match')}, false),
-                  array_append(a.found, struct(a.at + length(x.gap) as start, {kind} as kind,
-                                               a.at + length(x.gap) + length(x.match) as end)),
-                  a.found) as found),
-             a -> a.found))""")
+             transform(array(zip_with(split({text}, {quoted}), regexp_extract_all({text}, {quoted}, 0), (gap, match) -> struct(gap, match))),
+                       all -> transform(sequence(0, (size(all) - 1) div {PORTION}), i -> slice(all, i * {PORTION} + 1, {PORTION})))[0],
+             struct(0 as at, cast(array() as array<array<struct<start: int, kind: int, end: int>>>) as found),
+             (whole, portion) -> aggregate(
+               portion, struct(whole.at as at, {none} as found),
+               (a, x) -> struct(
+                 a.at + length(x.gap) + coalesce(length(x.match), 0) as at,
+                 if(coalesce({keep.replace('match', 'x.match')}, false),
+                    array_append(a.found, struct(a.at + length(x.gap) as start, {kind} as kind,
+                                                 a.at + length(x.gap) + length(x.match) as end)),
+                    a.found) as found),
+               a -> struct(a.at as at, array_append(whole.found, a.found) as found)),
+             whole -> flatten(whole.found)))""")
 
 
 def bigrams(samples: DataFrame) -> DataFrame:

@@ -15,18 +15,19 @@ from pyspark.sql import Window as W
 from karatflow.sources.store import materialize
 
 SAMPLED_PER_RANGE = 16
+MOST_RANGES = 20_000  # the sample never takes more than a few megabytes
 
 
-def splitters(rows: DataFrame, ranges: int) -> list[int]:
+def splitters(rows: DataFrame, ranges: int, whole: int) -> list[int]:
     """Upper bounds (exclusive) of all but the last range, from a sample weighted by size.
 
-    Each row draws an exponential waiting time at a rate of its size, and the first rows are the sample.
+    Each row draws an exponential waiting time at a rate of its size.  Those that wait less than a limit are the
+    sample; the limit follows from ``whole``, the sum of all sizes, so each task sends its share of the sample alone.
     """
     chance = (F.pmod(F.xxhash64("_row", "_key"), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    sample = (rows.select("_key", (-F.log(chance) / F.col("_size")).alias("wait"), "_row")
-              .orderBy("wait", "_row").limit(ranges * SAMPLED_PER_RANGE).collect())
+    sample = rows.where(-F.log(chance) / F.col("_size") < ranges * SAMPLED_PER_RANGE / whole).select("_key").collect()
     keys = sorted(r["_key"] for r in sample)
-    return sorted({keys[i] for i in range(SAMPLED_PER_RANGE, len(keys), SAMPLED_PER_RANGE)})
+    return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
 
 
 def range_of(key: str, bounds: list[int], block: int = 128) -> Column:
@@ -50,10 +51,10 @@ def assign_shards(docs: DataFrame, shards: int, key: Column, size: Column, rows_
     own = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     # Row numbers depend on how the input was read, so they are stored with the rows before anything uses them.
     rows = materialize(docs.select(*own, key.alias("_key"), size.alias("_size"), F.monotonically_increasing_id().alias("_row")), "sized")
-    count = rows.count()
-    ranges = max(4 * shards, -(-count // rows_per_range))
+    count, whole = rows.agg(F.count("*"), F.coalesce(F.sum("_size"), F.lit(1))).first()
+    ranges = min(MOST_RANGES, max(4 * shards, -(-count // rows_per_range)))
     most = max(1, 2 * count // ranges)
-    ranged = rows.withColumn("_range", range_of("_key", splitters(rows, ranges)))
+    ranged = rows.withColumn("_range", range_of("_key", splitters(rows, ranges, whole)))
     full = ranged.groupBy("_range").agg(F.count("*").alias("n")).where(F.col("n") > most)
     parts = {r["_range"]: -(-r["n"] // most) for r in full.collect()}  # one entry per overfull range
     pieces = F.coalesce(F.create_map(*[F.lit(x) for p in parts.items() for x in p])[F.col("_range")], F.lit(1)) if parts else F.lit(1)
@@ -63,7 +64,6 @@ def assign_shards(docs: DataFrame, shards: int, key: Column, size: Column, rows_
     totals = ranged.groupBy("_range", "_part").agg(F.sum("_size").alias("size"), F.count("*").alias("n"))
     offsets = totals.select("_range", "_part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("_size_before"),
                             F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_rows_before"))
-    whole = ranged.agg(F.sum("_size")).first()[0] or 1
     inside = W.partitionBy("_range", "_part").orderBy("_key", "_row")
     placed = ranged.join(offsets, ["_range", "_part"]).select(
         *own,

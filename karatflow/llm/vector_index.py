@@ -67,7 +67,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key:
 
     Ties go to the smaller key.  A query's own row is no candidate; another row with the same key is.  Vectors
     that are null, zero, of an uncommon length, or hold null or non-finite components take no part.
-    Centroids are fitted on at most ``sample`` vectors; every vector is indexed.  ``visited`` is the share of the
+    Centroids are fitted on about ``sample`` vectors at most, chosen by a hash; every vector is indexed.  ``visited`` is the share of the
     index that a query compares: vectors without any structure need the default for nine tenths of the true
     neighbours, clustered ones far less.  Vectors travel in blocks of at most ``block`` rows.
     """
@@ -78,7 +78,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: F.Column, k: int = 5, key:
         return vectors.sparkSession.createDataFrame([], f"query_id bigint, rank int, {key} bigint, score double")
     half = max(1, lengths["n"] // 2)
     clean = clean.where(F.size(vector) == lengths["n"]).select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("is_query"))
-    drawn = clean.select("v").orderBy(F.xxhash64("v")).limit(sample).toArrow()["v"].combine_chunks()
+    share = min(1.0, max(sample, 1) / lengths["count"])  # each task sends its share alone; a small table is taken whole
+    drawn = clean.where(F.pmod(F.xxhash64("id", "v"), F.lit(1 << 32)) < int(share * (1 << 32))).select("v").toArrow()["v"].combine_chunks()
     points = unit(matrix(drawn))
     left, right = centroids(points[:, :half], cells_per_side), centroids(points[:, half:] if lengths["n"] > 1 else points * 0, cells_per_side)
 
