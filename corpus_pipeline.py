@@ -51,8 +51,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents and return the packed pieces."""
-    docs = table(spark, folder, "documents")
+    """Apply all stages to the folder's documents and return the packed pieces.
+
+    Null and empty texts fail the quality rules, and an empty table gives no pieces.  Columns that documents have
+    beyond their text are kept up to the last stage.  Only the last result is left in the checkpoint folder.
+    """
+    docs, stored = table(spark, folder, "documents"), []
     for name, apply in STAGES:
-        docs = store.save_table(apply(spark, docs, folder), None, name.replace(" ", "-"))
+        docs = store.materialize(apply(spark, docs, folder), name.replace(" ", "-"))
+        store.remove_intermediates(spark, stored)
+        stored = store.intermediates()[-1:]
+    store.remove_intermediates(spark, _left)
     return docs
