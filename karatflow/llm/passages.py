@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from karatflow.llm.near_duplicates import whole_groups
 from karatflow.llm.shingles import FACTOR, mixed, run_hashes
 from karatflow.llm.word_hashes import SPACED, Words, listed, text_portions
-from karatflow.sources.store import materialize
+from karatflow.sources.store import intermediates, materialize, remove_intermediates
 
 RUN = 8
 STRETCH = 7  # at most RUN; so 14 equal words in a row are sure to hold a seed
@@ -125,7 +125,7 @@ def meetings(runs: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("h").orderBy("k", "v", "p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     met = runs.withColumn("r", F.first(F.struct("k", "v", "p")).over(order)).where("k != r.k or v != r.v")
-    return met.select(F.xxhash64("k", "v", "r.k", "r.v").alias("g"), "h", "k", "v", F.col("r.k").alias("rk"), F.col("r.v").alias("rv"), "p", F.col("r.p").alias("rp"))
+    return met.select("h", "k", "v", "p", F.col("r.k").alias("rk"), F.col("r.v").alias("rv"), F.col("r.p").alias("rp"))
 
 
 def linked_runs(met: DataFrame, run: int, least_words: int) -> DataFrame:
@@ -144,11 +144,11 @@ def linked_runs(met: DataFrame, run: int, least_words: int) -> DataFrame:
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), *[pa.int32()] * 4, pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
-    return met.repartition("g").sortWithinPartitions("g").mapInArrow(
+    return met.withColumn("g", F.xxhash64("k", "v", "rk", "rv")).repartition("g").sortWithinPartitions("g").mapInArrow(
         chain, "k bigint, v int, rk bigint, rv int, s int, e int, rs int, re int, weak array<bigint>")
 
 
-def whole_runs(docs: DataFrame, flat: DataFrame, linked: DataFrame, least_words: int) -> DataFrame:
+def whole_runs(docs: DataFrame, met: DataFrame, linked: DataFrame, least_words: int) -> DataFrame:
     """Runs of ``least_words`` words, in all documents, wherever short chains may hide a passage.
 
     Every seed inside a repeated passage is met, so its chains follow each other without a gap in some document.
@@ -159,7 +159,9 @@ def whole_runs(docs: DataFrame, flat: DataFrame, linked: DataFrame, least_words:
              .withColumn("zone", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))))
     zone = Window.partitionBy("k", "v", "zone")
     wide = zones.withColumn("n", F.max("e").over(zone) - F.min("s").over(zone)).where(f"weak is not null and n >= {least_words - 2 * (STRETCH - 1)}")
-    asked = flat.join(wide.select(F.explode("weak").alias("h")).distinct(), "h", "left_semi").groupBy("k", "v").agg(F.collect_set("p").alias("asked"))
+    held = met.join(wide.select(F.explode("weak").alias("h")).distinct(), "h", "left_semi").select(
+        F.explode(F.expr("array(struct(k, v, p), struct(rk as k, rv as v, rp as p))")).alias("x")).select("x.*")
+    asked = held.groupBy("k", "v").agg(F.collect_set("p").alias("asked"))
 
     def cut(batches):
         for batch in batches:
@@ -201,11 +203,14 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                 yield pa.RecordBatch.from_arrays([rows.column("k"), rows.column("v"), listed(found.view(np.int64), text, len(portion)),
                                                   listed((at - words.first[text]).astype(np.int32), text, len(portion))], names=["k", "v", "h", "p"])
 
-    sown = materialize(name(docs).mapInArrow(sow, "k bigint, v int, h array<bigint>, p array<int>"), "seeds")
-    flat = sown.select("k", "v", F.explode(F.arrays_zip("h", "p")).alias("s")).select("k", "v", "s.h", "s.p")
-    linked = materialize(linked_runs(meetings(flat), RUN, least_words), "chains")
-    whole = materialize(whole_runs(name(docs), flat, linked, least_words), "whole_runs")
+    sown = name(docs).mapInArrow(sow, "k bigint, v int, h array<bigint>, p array<int>")
+    met = materialize(meetings(sown.select("k", "v", F.inline(F.arrays_zip("h", "p")))), "meetings")
+    done = intermediates()[-1:]
+    linked = materialize(linked_runs(met, RUN, least_words), "chains")
+    whole = materialize(whole_runs(name(docs), met, linked, least_words), "whole_runs")
+    done += intermediates()[-1:]
     linked = linked.drop("weak").union(materialize(linked_runs(meetings(whole), least_words, least_words).drop("weak"), "whole_chains"))
+    remove_intermediates(docs.sparkSession, done)
 
     # The words around both ends of every chain, in both documents, from one reading of the texts.
     asked = linked.select("k", "v", "s", "e").union(linked.select("rk", "rv", "rs", "re")).distinct()
