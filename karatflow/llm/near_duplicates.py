@@ -4,6 +4,8 @@ Every document is a set of hashed n-grams.  Candidates share one of their smalle
 documents are compared in tiles of near sizes by bitmaps that hold, bit by bit, the parity of the hashes that fall
 there: bits that differ count elements that only one set has, which bounds the overlap from above.  Pairs that pass
 tie documents into blocks, and inside a block the sorted hash arrays are intersected exactly, again tile by tile.
+Where a key or block fills many tiles, each tile is compared by itself first.  That ties near copies into one
+component, and only sets outside it then meet all tiles.
 
 Two sets with a similarity of 0.75 share each of their smallest hashes with a chance of 3 in 4 at least, so they
 have none of 24 in common once in 10^14 pairs: rarer than what 64-bit hashes confuse.
@@ -11,7 +13,7 @@ have none of 24 in common once in 10^14 pairs: rarer than what 64-bit hashes con
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -91,29 +93,63 @@ def sketches(docs: DataFrame, key: str, text: str, width: int) -> DataFrame:
     return docs.select(F.col(key).cast("bigint").alias(key), text).mapInArrow(sketch, "key bigint, node bigint, n bigint, keys array<bigint>, map binary")
 
 
-def tile_pairs(own: str, tiles: str):
-    """The pairs of tiles that hold tile ``own`` of ``tiles``; every two tiles meet in one pair."""
-    return F.explode(F.expr(f"transform(sequence(0, {tiles} - 1), o -> least({own}, o) * {tiles} + greatest({own}, o))"))
-
-
-def candidate_groups(sets: DataFrame, hot: int, tile: int) -> DataFrame:
-    """Sets (``node``, ``n``, ``map``) by ``group``; sets that share a key meet in a group of two tiles at most.
+def shared_keys(sets: DataFrame, hot: int, tile: int) -> DataFrame:
+    """``node`` and ``ks`` of each set: its keys ``k`` that others have too, and how many ``tiles`` their holders fill.
 
     A key that over ``hot`` sets share is left out where at most a quarter of a set's keys are such; sets that
     common text makes up for more keep theirs.  Linked sets share far more than a quarter of their keys.
     """
     keyed = sets.select("node", F.size("keys").alias("held"), F.explode("keys").alias("k"))
     shared = keyed.groupBy("k").agg(F.count("*").alias("c")).where("c > 1")
-    chosen = (keyed.join(shared, "k").groupBy("node", "held").agg(F.collect_list(F.struct("k", "c")).alias("ks"))
-              .select("node", F.expr(f"if(4 * size(filter(ks, x -> x.c > {hot})) <= held, filter(ks, x -> x.c <= {hot}), ks)").alias("ks")))
-    keys = chosen.select("node", F.explode("ks").alias("s")).select("node", "s.k", F.ceil(F.col("s.c") / tile).cast("int").alias("tiles"))
-    dealt = keys.withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int")).select("node", "k", tile_pairs("own", "tiles").alias("pair"))
-    groups = dealt.groupBy("node").agg(F.collect_list(F.xxhash64("k", "pair")).alias("groups"))
-    return groups.join(sets.select("node", "n", "map"), "node").select(F.explode("groups").alias("group"), "node", "n", "map")
+    common = f"x -> x.c > {hot}"
+    return (keyed.join(shared, "k").groupBy("node", "held").agg(F.collect_list(F.struct("k", "c")).alias("ks"))
+            .withColumn("ks", F.expr(f"if(4 * size(filter(ks, {common})) <= held, filter(ks, x -> not x.c > {hot}), ks)"))
+            .select("node", F.expr(f"transform(ks, x -> struct(x.k as k, cast(ceil(x.c / {tile}) as int) as tiles))").alias("ks")))
+
+
+def place(k: str, deal: int | str, tiles: str) -> str:
+    """SQL for the tile, from 0, that a set takes among the ``tiles`` of key ``k`` when they are dealt out."""
+    return f"cast(pmod(xxhash64(node, {k}, {deal}), {tiles}) as int)"
+
+
+def first_groups(k: str, tiles: str) -> str:
+    """SQL for the groups in which a set meets others of key ``k``: one tile, or one of each of two deals where there are more.
+
+    Two deals mix the sets, so near copies that fill many tiles are still tied into one component.
+    """
+    return f"transform(sequence(0, if({tiles} = 1, 0, 1)), deal -> xxhash64({k}, deal, {place(k, 'deal', tiles)}))"
+
 
+def further_groups(large: DataFrame, roots: DataFrame, tile: int) -> DataFrame:
+    """``large`` (``node``, ``k``, ``tiles``) with the ``groups`` in which sets of different components still have to meet.
 
-def candidate_links(sets: DataFrame, percent: int, hot: int, tile: int) -> DataFrame:
-    """Links (``a``, ``b``) that tie together all sets that share a key and may be similar."""
+    The sets of a key's largest component are tied already.  Only the rest meets all others, so what is shipped
+    grows with the key's sets as long as that rest fits into a tile.
+    """
+    placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    sizes = placed.groupBy("k", "root").agg(F.count("*").alias("c")).groupBy("k").agg(
+        F.max(F.struct("c", "root")).alias("main"), F.sum("c").alias("c"))
+    rest = sizes.where("c > main.c").select("k", F.col("main.root").alias("main"), F.ceil((F.col("c") - F.col("main.c")) / tile).cast("int").alias("parts"))
+    return placed.join(rest, "k").select(*large.columns, F.expr(f"""array_distinct(concat(
+        transform(sequence(0, parts - 1), part -> xxhash64(k, part, {place('k', 0, 'tiles')})),
+        if(root = main, cast(array() as array<bigint>),
+           transform(sequence(0, tiles - 1), t -> xxhash64(k, {place('k', 1, 'parts')}, t)))))""").alias("groups"))
+
+
+def tied(compare: Callable[[DataFrame], DataFrame], first: DataFrame, large: DataFrame, tile: int) -> DataFrame:
+    """Components (``node``, ``root``) of all links that ``compare`` finds between sets that share a key.
+
+    ``first`` has the groups in which sets meet at first, ``large`` the sets of keys with several tiles.
+    """
+    roots = connected_components(compare(first))
+    if large.isEmpty():
+        return roots
+    more = compare(further_groups(large, roots, tile))
+    return connected_components(roots.toDF("a", "b").union(more))
+
+
+def candidate_links(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that tie together all sets that share one of their ``groups`` and may be similar."""
 
     def compare(batches):
         for table in whole_groups(batches, "group"):
@@ -127,7 +163,8 @@ def candidate_links(sets: DataFrame, percent: int, hot: int, tile: int) -> DataF
                         edges.update((int(nodes[a + rows[i]]), int(nodes[a + rows[j]])) for i, j in spanning(sizes[a + rows], tile, percent))
             yield pa.RecordBatch.from_arrays([pa.array([e[i] for e in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return candidate_groups(sets, hot, tile).repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint")
+    met = grouped.select("node", "groups").join(sets.select("node", "n", "map"), "node").select(F.explode("groups").alias("group"), "node", "n", "map")
+    return met.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a bigint, b bigint")
 
 
 def whole_groups(batches, column: str) -> Iterator[pa.Table]:
@@ -148,26 +185,22 @@ def whole_groups(batches, column: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def exact_links(docs: DataFrame, blocks: DataFrame, key: str, text: str, width: int, percent: int, tile: int) -> DataFrame:
-    """Links (``a``, ``b``) that tie together all similar sets of each block.
+def exact_links(grouped: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that tie together all similar sets that share one of their ``groups``.
 
-    ``blocks``: ``key`` and ``node`` of one document for each set, and ``root`` of its block.  Blocks of over
-    ``tile`` sets are dealt to pairs of tiles, so that no task holds more than two tiles.
+    ``grouped`` has the ``key`` of one document for each set ``node``.
     """
-    sizes = blocks.groupBy("root").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
-    dealt = blocks.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
-    texts = docs.select(F.col(key).cast("bigint").alias("_key"), F.col(text).alias("text")).join(dealt, F.col("_key").eqNullSafe(F.col("key"))).select("text", "node", "root", "tiles", "own")
+    texts = docs.select(F.col(key).cast("bigint").alias("_key"), F.col(text).alias("text")).join(grouped, F.col("_key").eqNullSafe(F.col("key"))).select("text", "node", "groups")
 
     def hashed(batches):
         hashes = WordHashes()
         for batch in batches:
             found = [np.unique(run_hashes(hashes(t), width)) for t in batch.column("text").to_pylist()]
-            sets = pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("node", "root", "tiles", "own")), pa.array([f.tobytes() for f in found], pa.binary())], names=["node", "root", "tiles", "own", "found"])
+            sets = pa.RecordBatch.from_arrays([batch.column("node"), batch.column("groups"), pa.array([f.tobytes() for f in found], pa.binary())], names=["node", "groups", "found"])
             # Where a key repeats with another text, that text is not the set's.
             yield sets.filter(pa.array([node_of(f) == n for f, n in zip(found, batch.column("node").to_pylist())], pa.bool_()))
 
-    sets = texts.mapInArrow(hashed, "node bigint, root bigint, tiles int, own int, found binary")
-    paired = sets.select("node", "found", "root", tile_pairs("own", "tiles").alias("pair"))
+    sets = texts.mapInArrow(hashed, "node bigint, groups array<bigint>, found binary")
 
     def intersect(batches):
         for table in whole_groups(batches, "group"):
@@ -191,8 +224,8 @@ def exact_links(docs: DataFrame, blocks: DataFrame, key: str, text: str, width:
                     edges += [(nodes[rows[i]], nodes[rows[j]]) for i, j in spanning(sizes[rows], tile_maps, percent, similar)]
             yield pa.RecordBatch.from_arrays([pa.array([int(e[i]) for e in edges], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    grouped = paired.select(F.xxhash64("root", "pair").alias("group"), "node", "found")
-    return grouped.repartition("group").sortWithinPartitions("group").mapInArrow(intersect, "a bigint, b bigint")
+    met = sets.select(F.explode("groups").alias("group"), "node", "found")
+    return met.repartition("group").sortWithinPartitions("group").mapInArrow(intersect, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75,
@@ -210,9 +243,14 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     named = F.min(F.struct(F.col("key").isNull(), "key", "n", "keys", "map"))
     sets = drawn.where("n > 0").groupBy("node").agg(named.alias("s")).select("node", "s.key", "s.n", "s.keys", "s.map")
     sets = materialize(sets, "sets")
-    blocks = connected_components(candidate_links(sets, percent, hot, tile))
-    members = blocks.join(sets.select("node", "key"), "node")
-    roots = connected_components(exact_links(docs, members, key, text, width, percent, tile))
+    keys = materialize(shared_keys(sets, hot, tile), "shared_keys")
+    blocks = tied(lambda grouped: candidate_links(grouped, sets, percent),
+                  keys.select("node", F.expr(f"flatten(transform(ks, x -> {first_groups('x.k', 'x.tiles')}))").alias("groups")),
+                  keys.select("node", F.explode(F.filter("ks", lambda x: x["tiles"] > 1)).alias("s")).select("node", "s.*"), tile)
+    sizes = blocks.groupBy("root").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
+    members = blocks.join(sizes, "root").join(sets.select("node", "key"), "node").select("node", "key", F.col("root").alias("k"), "tiles")
+    roots = tied(lambda grouped: exact_links(grouped, docs, key, text, width, percent),
+                 members.withColumn("groups", F.expr(first_groups("k", "tiles"))), members.where("tiles > 1"), tile)
     # Copies of a set far outnumber sets, so the smallest key is found for each set first.
     least = roots.join(sets.select("node", "key"), "node")
     smallest = least.groupBy("root").agg(F.min("key").alias("component_id"))
