@@ -135,12 +135,20 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]", ra
     """
     packed = docs.select(F.col(text).alias("text"), F.struct(*docs.columns).alias("document"))
     found = find_secrets(packed, ratio or train(labelled_samples(docs, text)))
+    # Spans are taken in portions with the part of the text that they cover, so that the whole text is not copied for each.
     masked = F.expr(f"""
         if(size(spans) = 0, text,
-           aggregate(spans, struct(0 as at, '' as done),
-             (a, s) -> struct(greatest(a.at, s.end) as at,
-                              if(s.start >= a.at, concat(a.done, substring(text, a.at + 1, s.start - a.at), '{mask}'), a.done) as done),
-             a -> concat(a.done, substring(text, a.at + 1))))""")
+           aggregate(
+             transform(sequence(0, (size(spans) - 1) div {PORTION}), i -> slice(spans, i * {PORTION} + 1, {PORTION})),
+             struct(0 as at, cast(array() as array<string>) as done),
+             (whole, portion) -> transform(
+               array(substring(text, whole.at + 1, greatest(array_max(transform(portion, s -> s.end)) - whole.at, 0))),
+               part -> aggregate(
+                 portion, struct(whole.at as at, '' as done),
+                 (a, s) -> struct(greatest(a.at, s.end) as at,
+                                  if(s.start >= a.at, concat(a.done, substring(part, a.at - whole.at + 1, s.start - a.at), '{mask}'), a.done) as done),
+                 a -> struct(a.at as at, array_append(whole.done, a.done) as done)))[0],
+             whole -> concat(array_join(whole.done, ''), substring(text, whole.at + 1))))""")
     return found.select(*[masked.alias(c) if c == text else F.col("document")[c].alias(c) for c in docs.columns])
 
 
