@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sqlcheck import assert_same
 from karatflow.plans import orders, rollup, streams
 from karatflow.sources import tables
-from karatflow.streaming import books
+from karatflow.streaming import books, releases
 
 
 def _split_by_day(spark, folder, out):
@@ -66,3 +66,25 @@ def test_stream_intake_by_hour(spark):
         WITH f AS (SELECT batch_id, file_no, row_no, min(received_at) AS t FROM order_lines GROUP BY ALL)
         SELECT date_trunc('hour', t AT TIME ZONE 'UTC') AS hour, count(*) AS lines,
           count(DISTINCT (batch_id, file_no)) AS files, count(DISTINCT batch_id) AS books FROM f GROUP BY 1""")
+
+
+def test_release_order_books(spark, duck, folder):
+    assert_same(streams.release_order_books(spark, folder), duck, streams.RELEASE_ORDER_BOOKS_SQL)
+
+
+def test_releases_survive_a_restart_and_late_files(spark):
+    from sqlcheck import duck_for
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = tempfile.mkdtemp(prefix="kf-stream-")
+    days = _split_by_day(spark, folder, out)
+    work = os.path.join(out, "work")
+    for lo, hi in ((0, len(days) // 2), (len(days) // 2, len(days))):
+        _publish(out, lo, hi)
+        source = books.order_line_stream(spark, os.path.join(out, "incoming"), max_files_per_trigger=9)
+        releases.run_release_stream(source, work, streams.work_order_rows)
+    got = releases.past_releases(books.read_result(spark, work, streams.RELEASE_SCHEMA)).select(*releases.RELEASE_COLUMNS)
+    assert_same(got, duck_for(folder), streams.RELEASE_ORDER_BOOKS_SQL)
+    latest = {r.batch_id: (r.release_no, r.work_orders) for r in got.orderBy("release_no").collect() if r.work_orders}
+    orders = releases.released_orders(spark, work).groupBy("batch_id", "release_no").count().collect()
+    assert {r.batch_id: (r.release_no, r["count"]) for r in orders} == latest
