@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,6 +40,13 @@ def test_write_order_groups_round_trip(spark, folder, duck):
     assert back.filter(F.col("metal") == "").count() == back.filter(F.col("metal_dir") == "_none_").count()
 
 
+def test_fragments_of_workbooks_are_compressed(tmp_path):
+    xml = workbooks.row_xml(["text"] * 29)
+    rows = pa.RecordBatch.from_pydict({"batch_id": [1] * 50, "sheet_no": [1] * 50, "file_no": [1] * 50, "row_no": list(range(50)), "xml": [xml] * 50})
+    part = next(workbooks.part_writer(f"file:{tmp_path}")([rows])).to_pylist()[0]
+    assert part["rows"] == 50 and part["length"] == os.path.getsize(part["part"]) < len(xml)
+
+
 def test_export_workbooks_round_trip(spark, folder, duck):
     out = tempfile.mkdtemp(prefix="kf-books-")
     sheets = export.export_workbooks(spark, folder, os.path.join(out, "books"))
