@@ -105,7 +105,7 @@ def intake_batch_writer(position_store: str, result_table: str):
         spark = batch.sparkSession
         arrived = (batch.groupBy(*POSITION).agg(F.min("received_at").alias("received_at"))
                    .withColumns({"day": dates.utc_date(F.col("received_at")), "book_bucket": store.book_bucket(F.col("batch_id"))}))
-        arrived = arrived.checkpoint(eager=True)
+        arrived = store.materialize(arrived, "arrived_positions")
         if arrived.isEmpty():
             return
         buckets = _buckets(arrived)
@@ -113,11 +113,14 @@ def intake_batch_writer(position_store: str, result_table: str):
         if store.exists(spark, position_store):
             known = spark.read.parquet(position_store).filter(F.col("book_bucket").isin(buckets))
             firsts = arrived.join(known.select(*POSITION), POSITION, "left_anti")
-        firsts.write.mode("append").partitionBy("book_bucket", "day").parquet(position_store)
+        # One file per bucket, in order of days: readers of some days skip the rest by the files' statistics.
+        (firsts.repartition("book_bucket").sortWithinPartitions("book_bucket", "day")
+         .write.mode("append").partitionBy("book_bucket").parquet(position_store))
         stored = spark.read.parquet(position_store)
         own = stored.filter(F.col("book_bucket").isin(buckets)).join(arrived.select(*POSITION), POSITION, "left_semi")
-        days = own.select("day").distinct().checkpoint(eager=True)
-        hourly = (stored.join(days, "day", "left_semi").groupBy("day", dates.utc_hour(F.col("received_at")).alias("hour"))
+        days = store.materialize(own.select("day").distinct(), "touched_days")
+        first, last = days.agg(F.min("day"), F.max("day")).first()
+        hourly = (stored.filter(F.col("day").between(first, last)).join(days, "day", "left_semi").groupBy("day", dates.utc_hour(F.col("received_at")).alias("hour"))
                   .agg(F.count("*").alias("lines"),
                        F.count_distinct("batch_id", "file_no").alias("files"),
                        F.count_distinct("batch_id").alias("books")))

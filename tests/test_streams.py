@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same
 from karatflow.plans import orders, rollup, streams
-from karatflow.sources import tables
+from karatflow.sources import store, tables
 from karatflow.streaming import books, releases
 
 
@@ -68,6 +68,13 @@ def test_stream_intake_by_hour(spark):
           count(DISTINCT (batch_id, file_no)) AS files, count(DISTINCT batch_id) AS books FROM f GROUP BY 1""")
 
 
+def test_intake_stores_one_file_per_bucket(spark, folder):
+    work = os.path.join(tempfile.mkdtemp(prefix="kf-intake-"), "work")
+    streams.stream_intake_by_hour(spark, folder, work)
+    stored = [f for _, _, files in os.walk(os.path.join(work, "positions")) for f in files if f.endswith(".parquet")]
+    assert 1 < len(stored) <= store.BUCKETS
+
+
 def test_release_order_books(spark, duck, folder):
     assert_same(streams.release_order_books(spark, folder), duck, streams.RELEASE_ORDER_BOOKS_SQL)
 
