@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +41,26 @@ def test_write_order_groups_round_trip(spark, folder, duck):
     assert back.filter(F.col("metal") == "").count() == back.filter(F.col("metal_dir") == "_none_").count()
 
 
+def test_small_groups_have_small_files_and_any_name(spark):
+    # Made-up export rows: codes with characters that folder names cannot hold, and a group over several batches.
+    rows = [(1, 0, metal, grade, 1, n, "text") for metal, grade in (("18KT", "/="), ("", "%é"), ("14KT", "")) for n in range(3)]
+    frame = spark.createDataFrame(rows, "batch_id long, merged int, metal string, grade_code string, file_no int, row_no long, note string")
+    out = os.path.join(tempfile.mkdtemp(prefix="kf-names-"), "groups")
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        sinks.write_groups_dataset(frame, out, 2)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    back = spark.read.parquet(out)
+    assert sorted(map(tuple, back.select(*frame.columns).collect())) == sorted(rows)
+    assert {r.grade_dir for r in back.collect()} == {"/=", "%é", "_none_"}
+    files = [os.path.join(d, f) for d, _, names in os.walk(out) for f in names if f.endswith(".parquet")]
+    assert len(files) == 3 and all(pq.read_metadata(f).metadata is None for f in files)  # nothing but rows
+    with pytest.raises(FileExistsError):
+        sinks.write_groups_dataset(frame, out)
+
+
 def test_fragments_of_workbooks_are_compressed(tmp_path):
     xml = workbooks.row_xml(["text"] * 29)
     rows = pa.RecordBatch.from_pydict({"batch_id": [1] * 50, "sheet_no": [1] * 50, "file_no": [1] * 50, "row_no": list(range(50)), "xml": [xml] * 50})
