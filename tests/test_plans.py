@@ -51,6 +51,11 @@ def test_large_tables_move_once(spark, folder):
     assert master.count("style_summaries.parquet") == master.count("party_styles.parquet") == 1
 
 
+def test_records_move_once_to_their_arrays(spark, folder):
+    moved = [e for e in _plan(export.groups_to_json(spark, folder)).splitlines() if "Exchange hashpartitioning" in e]
+    assert len(moved) <= 2
+
+
 def test_workbooks_read_back(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="kf-scan-"), "books")
