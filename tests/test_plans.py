@@ -46,11 +46,18 @@ def test_large_tables_move_once(spark, folder):
         master = _plan(masters.client_style_master(tables.master_tables(spark, folder), numbered=False))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    # Two exchanges move whole lines; the other three move positions only, to find the footers.
+    # Two exchanges move whole lines, each line once; the other three move a row per book.
     assert lines.count("Exchange hashpartitioning") == 5
     assert master.count("style_summaries.parquet") == master.count("party_styles.parquet") == 1
 
 
+def test_only_lines_of_books_with_copies_move_before_their_work_orders(spark, folder):
+    lines = tables.order_lines(spark, folder)
+    assert _plan(ops.trim_footer(lines)).count("Exchange hashpartitioning") == 1
+    assert _plan(pipelines.project_export_layout(spark, folder)).count("Exchange hashpartitioning") == 1
+    assert _plan(ops.work_order_lines(ops.trim_footer(lines), ["item_id"])).count("Exchange hashpartitioning") == 2
+
+
 def test_records_move_once_to_their_arrays(spark, folder):
     moved = [e for e in _plan(export.groups_to_json(spark, folder)).splitlines() if "Exchange hashpartitioning" in e]
     assert len(moved) <= 2

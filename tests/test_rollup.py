@@ -107,3 +107,12 @@ def test_late_file_changes(spark, folder, duck):
     changes = rollup.late_file_changes(spark, folder)
     assert_same(changes, duck, rollup.LATE_FILE_CHANGES_SQL)
     assert changes.count() > 0
+
+
+def test_copies_count_once_and_keep_their_first_arrival(spark):
+    # Made-up lines: book 1 was loaded twice, book 2 once.
+    rows = [(1, 1, n, f"2025-01-0{d} 00:00:00", f"A{n}") for n in (1, 2) for d in (2, 1)] + [(2, 1, 1, "2025-01-03 00:00:00", None)]
+    lines = spark.createDataFrame(rows, "batch_id long, file_no int, row_no long, received_at string, item_id string")
+    want = [(1, 1, 1, "2025-01-01 00:00:00", "A1"), (1, 1, 2, "2025-01-01 00:00:00", "A2"), rows[-1]]
+    assert sorted(map(tuple, ops.distinct_lines(lines).collect())) == want
+    assert sorted(map(tuple, ops.distinct_positions(lines).collect())) == want
