@@ -248,6 +248,7 @@ def late_file_changes(spark: SparkSession, folder: str, hours: int = 24, profile
         (F.min(received) + F.make_dt_interval(hours=F.lit(hours))).alias("late"), F.max(received).alias("last"),
         F.bool_or(received.isNull()).alias("undated"))
     late = books.filter((F.col("last") >= F.col("late")) | F.col("undated")).select("batch_id", "late")
+    late = tables_store.materialize(late, "late_books")
     whole = lines.join(late, "batch_id")
 
     def version(name: str, of: DataFrame) -> DataFrame:
