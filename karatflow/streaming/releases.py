@@ -34,6 +34,7 @@ def book_releases(lines: DataFrame, hours: int = 24, profile: Profile = DEFAULT)
     times = lines.select("batch_id", "received_at").distinct().withColumn("next", F.lead("received_at").over(by_time))
     last = times.where(F.col("next").isNull() | (F.col("next") > F.col("received_at") + _pause(hours)))
     releases = last.select("batch_id", F.row_number().over(by_time).alias("release_no"), F.col("received_at").alias("until"))
+    releases = store.materialize(releases, "book_releases")
     held = lines.join(releases, "batch_id").where("received_at <= until")
     files = held.groupBy("batch_id", "release_no", "until").agg(F.count_distinct("file_no").cast("int").alias("files"))
     # Each release is rolled up as a book of its own.
@@ -64,7 +65,7 @@ def release_batch_writer(work_dir: str, roll_up: Callable[[DataFrame], DataFrame
         spark = batch.sparkSession
         (batch.withColumn("book_bucket", store.book_bucket(F.col("batch_id")))
          .write.mode("append").partitionBy("book_bucket").parquet(line_store))
-        books = batch.select("batch_id").distinct().checkpoint(eager=True)
+        books = store.materialize(batch.select("batch_id").distinct(), "touched_books")
         if books.isEmpty():
             return
         store.replace_groups(spark, book_releases(read_books(spark, line_store, books), hours, profile), books, release_table)
@@ -72,7 +73,7 @@ def release_batch_writer(work_dir: str, roll_up: Callable[[DataFrame], DataFrame
         latest = past.groupBy("batch_id").agg(F.max(F.struct(*RELEASE_COLUMNS[1:])).alias("r")).select("batch_id", "r.*")
         if store.exists(spark, noted_table):
             latest = latest.join(store.read_groups(spark, noted_table), RELEASE_COLUMNS, "left_anti")
-        latest = latest.checkpoint(eager=True)
+        latest = store.materialize(latest, "new_releases")
         if latest.isEmpty():
             return
         released = latest.select("batch_id", "release_no", (F.col("released_at") - _pause(hours)).alias("until"))
