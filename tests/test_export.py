@@ -49,7 +49,7 @@ def test_small_groups_have_small_files_and_any_name(spark):
     batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     try:
-        sinks.write_groups_dataset(frame, out, 2)
+        sinks.write_groups_dataset(frame, out, 1)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     back = spark.read.parquet(out)
